@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 def total_order(df: DataFrame, leading: Sequence[Column]) -> list[Column]:
     """``leading`` sort keys, then every other column ascending with NULLs first, so ties are broken."""
-    named = set()
-    for c in leading:
-        named.add(str(c))
     rest = [F.col(c).asc_nulls_first() for c in df.columns]
     return list(leading) + rest
 

@@ -154,9 +154,7 @@ def _quantity_fails(q: Column) -> Column:
 def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
     """Clean raw sales lines in the given profile (see the module docstring)."""
     if profile == STRICT:
-        typed = typed_sales(distinct_sales(raw))
-        kept = typed.filter((F.col("quantity") > 0) & (F.col("price") > 0))
-        return kept.fillna({"discount": 0.0}).withColumn("order_date", iso_date("order_date"))
+        return clean_distinct_strict(distinct_sales(raw))
     if profile == REPAIR:
         lines = distinct_sales(raw).select(
             "order_id",
@@ -184,9 +182,20 @@ def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
     raise ValueError(f"unknown profile {profile!r}")
 
 
+def clean_distinct_strict(lines: DataFrame) -> DataFrame:
+    """Strict cleaning of lines that are already distinct: typed read, positive quantity and price, discount 0, date."""
+    typed = typed_sales(lines)
+    kept = typed.filter((F.col("quantity") > 0) & (F.col("price") > 0))
+    return kept.fillna({"discount": 0.0}).withColumn("order_date", iso_date("order_date"))
+
+
 def quarantine_sales(raw: DataFrame) -> DataFrame:
     """Distinct raw lines that strict cleaning rejects, raw text kept, with the failing field(s)."""
-    lines = distinct_sales(raw)
+    return rejected_lines(distinct_sales(raw))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Lines (already distinct) whose quantity or price is missing or not positive, with the reason."""
     q = int_from_text("quantity")
     p = double_from_text("price")
     q_bad = _quantity_fails(q)

@@ -124,7 +124,7 @@ PIPELINE_NAME = "Retail_ETL_Analytics"
 
 STRICT_AMOUNTS = ["gross_sales", "discount_amount", "net_sales"]
 _CENT = 2
-_PERCENT = F.lit(Decimal("0.01"))
+_PERCENT = Decimal("0.01")
 
 
 def _order_of(df: DataFrame) -> Column:
@@ -216,7 +216,7 @@ def strict_line_amounts(clean: DataFrame) -> DataFrame:
     gross = F.round(F.col("quantity").cast("decimal(10,0)") * price, _CENT)
     return (
         clean.withColumn("gross_sales", gross)
-        .withColumn("discount_amount", F.round(F.col("gross_sales") * discount * _PERCENT, _CENT))
+        .withColumn("discount_amount", F.round(F.col("gross_sales") * discount * F.lit(_PERCENT), _CENT))
         .withColumn("net_sales", F.round(F.col("gross_sales") - F.col("discount_amount"), _CENT))
     )
 

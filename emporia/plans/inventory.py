@@ -340,11 +340,11 @@ def run_inventory_orders(
     appended again by design.
     """
     bid = batch_id or uuid.uuid4().hex
-    suppliers = load_suppliers(spark, read_table(spark, base, "supply_firms"), f"{root}/suppliers", now, bid)
+    suppliers = load_suppliers(spark, read_table(spark, base, "supply_firms", with_row_order=True), f"{root}/suppliers", now, bid)
     products = load_products(
         spark, read_table(spark, base, "product_listings", with_row_order=True), f"{root}/products", now, bid
     )
-    warehouses = load_warehouses(spark, read_table(spark, base, "warehouses"), f"{root}/warehouses")
+    warehouses = load_warehouses(spark, read_table(spark, base, "warehouses", with_row_order=True), f"{root}/warehouses")
     stock = load_stock(spark, read_table(spark, base, "stock_levels"), f"{root}/inventory", now)
     customers = load_customers(spark, read_table(spark, base, "shoppers", with_row_order=True), f"{root}/customers")
     requests = read_table(spark, base, "order_requests")
@@ -391,7 +391,7 @@ def _loaded_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def supplier_load(spark: SparkSession, base: str) -> DataFrame:
-    return load_suppliers(spark, read_table(spark, base, "supply_firms"), new_run_dir(spark, "suppliers"))
+    return load_suppliers(spark, read_table(spark, base, "supply_firms", with_row_order=True), new_run_dir(spark, "suppliers"))
 
 
 def product_load(spark: SparkSession, base: str) -> DataFrame:
@@ -401,7 +401,9 @@ def product_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
-    return load_warehouses(spark, read_table(spark, base, "warehouses"), new_run_dir(spark, "warehouses"))
+    return load_warehouses(
+        spark, read_table(spark, base, "warehouses", with_row_order=True), new_run_dir(spark, "warehouses")
+    )
 
 
 def stock_load(spark: SparkSession, base: str) -> DataFrame:
@@ -426,7 +428,8 @@ def order_creation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inventory_status_report(spark: SparkSession, base: str) -> DataFrame:
-    warehouses = read_table(spark, base, "warehouses")
+    landed = read_table(spark, base, "warehouses", with_row_order=True)
+    warehouses = one_row_per_key(landed, ["warehouse_id"], F.col(ROW_ORDER), keep="last").select(*WAREHOUSE_COLUMNS)
     return inventory_status(read_table(spark, base, "stock_levels"), _loaded_products(spark, base), warehouses)
 
 

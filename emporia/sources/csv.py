@@ -8,8 +8,9 @@ Two readers cover the two ways landed CSV is treated:
   NULL instead of failing the job or being read leniently.
 - :func:`read_csv_inferred` infers a type per column from every cell (one
   distributed aggregate over the data, no sampling): integers become BIGINT,
-  other numbers DOUBLE, anything else stays STRING. Header names are
-  lower-cased, and a missing path gives an empty table.
+  other numbers DOUBLE, anything else stays STRING. Empty cells are NULL and
+  do not decide a type; quoted empty text in a STRING column stays empty
+  text. Header names are lower-cased, and a missing path gives an empty table.
 """
 
 from __future__ import annotations
@@ -96,10 +97,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return apply_text_schema(raw, schema)
 
 
+# A NULL marker that never occurs in text: an unquoted empty cell still reads as NULL,
+# while a quoted empty cell ("") reads as empty text.
+_NO_NULL_MARKER = "\u0000"
+
+
 def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("nullValue", _NO_NULL_MARKER)
         .option("inferSchema", False)
         .option("pathGlobFilter", "*.[cC][sS][vV]")
         .csv(path)
@@ -156,17 +163,17 @@ def read_csv_inferred(
         elif isinstance(dtype, DoubleType):
             cols.append(c.try_cast("double").alias(name))
         else:
-            cols.append(c.alias(name))
+            cols.append(F.col(name))
     return raw.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder, replacing earlier output; NULL and empty text are both written empty."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .csv(path)
-    )
+def write_csv(df: DataFrame, path: str, empty_text_as_null: bool = False) -> None:
+    """Headed CSV folder, replacing earlier output.
+
+    NULL is written as an empty cell. Empty text is written as ``""`` so it
+    reads back as empty text, or as an empty cell too with ``empty_text_as_null``.
+    """
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "")
+    if empty_text_as_null:
+        writer = writer.option("emptyValue", "")
+    writer.csv(path)

@@ -27,7 +27,6 @@ import datetime as dt
 import logging
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -528,62 +527,62 @@ def run_sales_etl_strict(
 ) -> dict[str, str]:
     """Whole strict job: read with declared schemas, clean, enrich, stamp, report and write Parquet.
 
-    Writes ``final_sales_data``, ``customer_segments``,
+    Writes ``final_sales_data`` first, then computes ``customer_segments``,
     ``monthly_sales_summary``, ``inventory_analysis`` and ``top_products``
-    under ``dst`` (each replaced), logs the KPIs, and returns the paths. The
-    enriched table is persisted once and feeds every output, so the cleaned
-    dimensions (and the listing chosen for a repeated id) are the same in all
-    of them. Read and write errors fail the run.
+    from the written table (its cents-rounded amounts convert back to exact
+    decimals), so every output sees the same rows and the same listing for
+    a repeated id, and a lost executor never sends the reports back to the
+    landed files. Logs the KPIs and returns the paths. Read and write errors
+    fail the run.
     """
     instant = now or dt.datetime.now(dt.timezone.utc)
-    enriched = enriched_strict(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outputs = {
-            "final_sales_data": add_audit_columns(to_double(enriched, STRICT_AMOUNTS), now=instant),
-            "customer_segments": segment_customers(enriched, STRICT),
-            "monthly_sales_summary": monthly_summary(enriched),
-            "inventory_analysis": product_movement(enriched, STRICT),
-            "top_products": top_products_by_category(enriched),
-        }
-        paths = {}
-        for name, df in outputs.items():
-            paths[name] = f"{dst.rstrip('/')}/{name}"
-            write_parquet(df, paths[name])
-        kpis = sales_kpis(enriched, STRICT).first()
-        log.info("strict sales KPIs: %s", kpis.asDict() if kpis else None)
-        return paths
-    finally:
-        enriched.unpersist()
+    root = dst.rstrip("/")
+    paths = {"final_sales_data": f"{root}/final_sales_data"}
+    final = add_audit_columns(enriched_strict(spark, base, exact=False), now=instant)
+    write_parquet(final, paths["final_sales_data"])
+    written = spark.read.parquet(paths["final_sales_data"])
+    enriched = written.withColumns({c: F.col(c).cast(SUM_DECIMAL) for c in STRICT_AMOUNTS})
+    outputs = {
+        "customer_segments": segment_customers(enriched, STRICT),
+        "monthly_sales_summary": monthly_summary(enriched),
+        "inventory_analysis": product_movement(enriched, STRICT),
+        "top_products": top_products_by_category(enriched),
+    }
+    for name, df in outputs.items():
+        paths[name] = f"{root}/{name}"
+        write_parquet(df, paths[name])
+    kpis = sales_kpis(enriched, STRICT).first()
+    log.info("strict sales KPIs: %s", kpis.asDict() if kpis else None)
+    return paths
 
 
 def run_sales_etl_repair(spark: SparkSession, base: str, dst: str) -> dict[str, str] | None:
     """Whole repair job: stop on empty sales, else repair, enrich, report and write headed CSV.
 
     Writes ``final_sales_data``, ``customer_segments``, ``monthly_sales_trends``
-    and ``inventory_analysis`` under ``dst`` and logs the KPIs. Returns the
-    paths, or ``None`` when the sales input has no rows (nothing is written).
+    and ``inventory_analysis`` under ``dst`` and logs the KPIs. The enriched
+    lines are checkpointed once into the shared checkpoint folder, which cuts
+    their lineage before the four outputs read them. Returns the paths, or
+    ``None`` when the sales input has no rows (nothing is written).
     """
     sales, _, _ = read_sources(spark, base, declared=False)
     if sales.isEmpty():
         log.info("sales input is empty; nothing written")
         return None
-    enriched = enriched_repair(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outputs = {
-            "final_sales_data": enriched,
-            "customer_segments": segment_customers(enriched, REPAIR),
-            "monthly_sales_trends": monthly_growth(enriched),
-            "inventory_analysis": product_movement(enriched, REPAIR),
-        }
-        paths = {}
-        for name, df in outputs.items():
-            paths[name] = f"{dst.rstrip('/')}/{name}"
-            write_csv(df, paths[name])
-        kpis = sales_kpis(enriched, REPAIR).first()
-        log.info("repair sales KPIs: %s", kpis.asDict() if kpis else None)
-        return paths
-    finally:
-        enriched.unpersist()
+    enriched = enriched_repair(spark, base).checkpoint(eager=True)
+    outputs = {
+        "final_sales_data": enriched,
+        "customer_segments": segment_customers(enriched, REPAIR),
+        "monthly_sales_trends": monthly_growth(enriched),
+        "inventory_analysis": product_movement(enriched, REPAIR),
+    }
+    paths = {}
+    for name, df in outputs.items():
+        paths[name] = f"{dst.rstrip('/')}/{name}"
+        write_csv(df, paths[name])
+    kpis = sales_kpis(enriched, REPAIR).first()
+    log.info("repair sales KPIs: %s", kpis.asDict() if kpis else None)
+    return paths
 
 
 # --------------------------------------------------------------------------- reports over a data folder

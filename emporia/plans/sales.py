@@ -165,15 +165,15 @@ def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
             "order_date",
         )
         lines = lines.fillna({"discount": 0.0})
-        stats = lines.select(
-            F.struct(F.median("quantity").alias("q"), F.avg("price").alias("p"))
-        ).scalar()
+        # One scalar subquery holds both statistics; attaching it once lets Spark reuse it.
+        stats = lines.select(F.struct(F.median("quantity").alias("q"), F.avg("price").alias("p"))).scalar()
+        lines = lines.withColumn("_stats", stats)
         repaired = lines.select(
             "order_id",
             "customer_id",
             "product_id",
-            F.coalesce(F.col("quantity"), stats.getField("q")).alias("quantity"),
-            F.coalesce(F.col("price"), stats.getField("p")).alias("price"),
+            F.coalesce(F.col("quantity"), F.col("_stats.q")).alias("quantity"),
+            F.coalesce(F.col("price"), F.col("_stats.p")).alias("price"),
             "discount",
             iso_date_midnight("order_date").alias("order_date"),
         )

@@ -70,6 +70,12 @@ def iso_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
+def timestamp_from_formats(c: Column | str, formats: list[str]) -> Column:
+    """The first of ``formats`` that parses the text, as TIMESTAMP_NTZ; NULL if none does."""
+    c = _col(c)
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Empty text becomes NULL; everything else is unchanged."""
     c = _col(c)

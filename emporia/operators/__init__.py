@@ -18,17 +18,29 @@ from emporia.operators.profile import (
     table_shape,
 )
 from emporia.operators.rows import (
+    coerce_numeric,
     dedup_rows,
     fill_constant,
     filter_above,
     filter_above_mean,
     filter_in,
     filter_not_null,
+    group_count,
+    group_sum,
+    join_lookup,
+    normalize_headers,
     one_row_per_key,
+    project,
 )
 
 __all__ = [
     "approx_quantiles",
+    "coerce_numeric",
+    "group_count",
+    "group_sum",
+    "join_lookup",
+    "normalize_headers",
+    "project",
     "column_max",
     "column_means",
     "dedup_rows",

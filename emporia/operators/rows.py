@@ -65,3 +65,40 @@ def one_row_per_key(
 def fill_constant(df: DataFrame, defaults: dict) -> DataFrame:
     """Replace NULLs in the named columns with constants."""
     return df.fillna(defaults)
+
+
+def project(df: DataFrame, columns: Sequence[str], rename: dict[str, str] | None = None) -> DataFrame:
+    """Select ``columns`` (names such as ``Temperature(F)`` included) and rename some of them."""
+    out = df.select(*[F.col(f"`{c}`") for c in columns])
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def normalize_headers(df: DataFrame, strip: bool = False) -> DataFrame:
+    """Lower-case column names, and strip their edge spaces when ``strip``."""
+    return df.toDF(*[(c.strip() if strip else c).lower() for c in df.columns])
+
+
+def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Text columns to DOUBLE with the strict decimal parser; junk, 'NaN' and blanks become NULL."""
+    from emporia.functions.parsing import double_from_text
+
+    return df.withColumns({c: double_from_text(F.col(c).cast("string")) for c in columns})
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], broadcast: bool = True) -> DataFrame:
+    """Left join to a small lookup table of fixed size (broadcast by default)."""
+    right = F.broadcast(lookup) if broadcast else lookup
+    return df.join(right, on, "left")
+
+
+def group_sum(df: DataFrame, key: str | Sequence[str], value: str, alias: str) -> DataFrame:
+    """Sum of ``value`` per key (NULL keys form a group)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(F.sum(value).alias(alias))
+
+
+def group_count(df: DataFrame, key: str | Sequence[str], where: Column | None = None, alias: str = "count") -> DataFrame:
+    """Rows per key, optionally only those matching ``where``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    rows = df if where is None else df.filter(where)
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))

@@ -177,3 +177,12 @@ def write_csv(df: DataFrame, path: str, empty_text_as_null: bool = False) -> Non
     if empty_text_as_null:
         writer = writer.option("emptyValue", "")
     writer.csv(path)
+
+
+def scan_csv_columns(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Only ``columns`` of every headed ``.csv`` file in ``folder``, as text.
+
+    Spark's CSV reader prunes unselected columns while parsing, so a few
+    columns of a wide file cost little more than reading its bytes.
+    """
+    return _read_text_csv(spark, folder).select(*columns)

@@ -1,0 +1,64 @@
+"""Seeded synthetic facts, generated in parallel from ``spark.range``.
+
+Every value is an integer hash of the row id and the seed, so a rerun (or a
+recomputed partition) gives the same rows, and generation scales with the
+cluster. Used to exercise the star-model and till reports at any size.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Category and supplier names of the generated product dimension.
+CATEGORIES = ("Electronics", "Clothing", "Home", "Sports")
+SUPPLIERS = ("Supplier A", "Supplier B", "Supplier C")
+
+
+def _u(seed: int, salt: int, modulus: int):
+    """A repeatable integer in [0, modulus) from the row id."""
+    return F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(salt)), F.lit(modulus))
+
+
+def generate_transactions(
+    spark: SparkSession, n: int, seed: int = 0, start: dt.datetime = dt.datetime(2024, 1, 1)
+) -> tuple[DataFrame, DataFrame]:
+    """(transactions, products): one transaction per minute from ``start``, 49 products, 9 stores.
+
+    Quantities are 1 to 4 and prices 10.00 to 499.99.
+    """
+    txns = spark.range(n).select(
+        F.col("id").alias("transaction_id"),
+        (_u(seed, 1, 49) + 1).alias("product_id"),
+        (_u(seed, 2, 9) + 1).alias("store_id"),
+        (_u(seed, 3, 4) + 1).alias("quantity"),
+        ((_u(seed, 4, 49000) + 1000) / 100.0).alias("price"),
+        F.timestamp_add("MINUTE", F.col("id"), F.lit(start).cast("timestamp_ntz")).alias("timestamp"),
+    )
+    products = spark.range(1, 50).select(
+        F.col("id").alias("product_id"),
+        F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]), (F.pmod(F.col("id"), F.lit(4)) + 1).cast("int")).alias(
+            "category"
+        ),
+        F.element_at(F.array(*[F.lit(s) for s in SUPPLIERS]), (F.pmod(F.col("id"), F.lit(3)) + 1).cast("int")).alias(
+            "supplier"
+        ),
+    )
+    return txns, products
+
+
+def generate_star_fact(spark: SparkSession, n: int, seed: int = 0) -> DataFrame:
+    """Star fact over three products and two stores ('S1', 'S2'), amounts 10.00 to 999.99."""
+    return spark.range(n).select(
+        F.col("id").alias("order_id"),
+        (_u(seed, 1, 3) + 1).alias("product_id"),
+        F.concat(F.lit("S"), (_u(seed, 2, 2) + 1).cast("string")).alias("store_id"),
+        ((_u(seed, 3, 99000) + 1000) / 100.0).alias("amount"),
+    )
+
+
+def lookup_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small literal dimension to join against (fixed size, safe to broadcast)."""
+    return spark.createDataFrame(rows, schema)

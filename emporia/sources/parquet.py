@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from emporia.sources.csv import read_csv_inferred
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dataset; filters and projections on it reach the scan."""
+    return spark.read.parquet(path)
+
+
+def read_partition(spark: SparkSession, path: str, predicate) -> DataFrame:
+    """Rows of a partitioned dataset matching ``predicate`` on its partition columns (folders are pruned)."""
+    return spark.read.parquet(path).filter(predicate)
+
+
 def write_parquet(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Replace the Parquet dataset at ``path`` with ``df``."""
     writer = df.write.mode("overwrite")

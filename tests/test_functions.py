@@ -76,3 +76,9 @@ def test_archive_path(spark):
     df = spark.createDataFrame([("sales.CSV", dt.date(2024, 6, 30))], "f string, d date")
     (row,) = df.select(files.archive_path(F.col("f"), F.col("d"))).collect()
     assert row[0] == "analytics-data/2024/06/30/sales.CSV"
+
+
+def test_timestamp_formats(spark):
+    got = _one(spark, ["2024-01-05 10:00:00", "05/01/2024 10:00", "bad"],
+               lambda c: parsing.timestamp_from_formats(c, ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"]))
+    assert got == [dt.datetime(2024, 1, 5, 10, 0), dt.datetime(2024, 1, 5, 10, 0), None]

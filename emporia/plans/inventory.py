@@ -296,6 +296,26 @@ def current_stock(stock: DataFrame) -> DataFrame:
     )
 
 
+def stock_by_warehouse(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Current stock per warehouse: the latest record per (product, warehouse), summed per warehouse.
+
+    ``products`` counts the pairs, ``stock_on_hand`` sums their quantities
+    (NULLs ignored), ``negative_records`` counts latest records below zero.
+    Unknown warehouses are kept with a NULL name.
+    """
+    latest = stock.groupBy("product_id", "warehouse_id").agg(
+        F.max_by("stock_quantity", F.struct("updated_at", "inventory_id")).alias("stock_quantity")
+    )
+    per = latest.groupBy("warehouse_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("stock_quantity").alias("stock_on_hand"),
+        F.count_if(F.col("stock_quantity") < 0).alias("negative_records"),
+    )
+    return per.join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id", "left").select(
+        "warehouse_id", "warehouse_name", "products", "stock_on_hand", "negative_records"
+    )
+
+
 def inventory_utilization(stock: DataFrame, clean_lines: DataFrame) -> DataFrame:
     """Stock set against sales per product.
 
@@ -451,6 +471,12 @@ def current_stock_by_product(spark: SparkSession, base: str) -> DataFrame:
     return current_stock(read_table(spark, base, "stock_levels"))
 
 
+def stock_by_warehouse_report(spark: SparkSession, base: str) -> DataFrame:
+    landed = read_table(spark, base, "warehouses", with_row_order=True)
+    warehouses = one_row_per_key(landed, ["warehouse_id"], F.col(ROW_ORDER), keep="last").select(*WAREHOUSE_COLUMNS)
+    return stock_by_warehouse(read_table(spark, base, "stock_levels"), warehouses)
+
+
 def inventory_utilization_report(spark: SparkSession, base: str) -> DataFrame:
     return inventory_utilization(
         read_table(spark, base, "stock_levels"), clean_sales(read_table(spark, base, "retail_lines"), "strict")

@@ -65,3 +65,13 @@ WITH l AS (SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id
 SELECT product_id, count(*) AS warehouses, CAST(sum(stock_quantity) AS BIGINT) AS stock_on_hand
 FROM l WHERE k = 1 GROUP BY product_id
 """
+
+STOCK_BY_WAREHOUSE = f"""
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id
+    ORDER BY updated_at DESC, inventory_id DESC) AS k FROM stock_levels),
+p AS (SELECT warehouse_id, count(*) AS products, CAST(sum(stock_quantity) AS BIGINT) AS stock_on_hand,
+    count(*) FILTER (WHERE stock_quantity < 0) AS negative_records FROM l WHERE k = 1 GROUP BY warehouse_id),
+w AS ({WAREHOUSE_LOAD})
+SELECT p.warehouse_id, w.warehouse_name, p.products, p.stock_on_hand, p.negative_records
+FROM p LEFT JOIN w ON p.warehouse_id = w.warehouse_id
+"""

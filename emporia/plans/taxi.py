@@ -82,34 +82,50 @@ def trip_session(trips: DataFrame) -> DataFrame:
     """The exploratory session as one long table of ``(section, key, value)`` figures.
 
     Sections: ``shape`` (rows, columns), ``busy_trips`` (rows with more than
-    two passengers), ``payment_type`` (trips per type and with fares over
-    ten), ``vendor_fares`` (fare sums per vendor), ``pickup_hour`` (trips
-    per hour), ``describe`` (count, mean, stddev, min, max of the money
-    columns) and ``max`` (longest trip). Each section is its own aggregate
-    over the trips; the figures are unioned, not collected.
+    two passengers), ``max`` (longest trip), ``describe_<stat>`` (count,
+    mean, stddev, min, max of the money columns), ``payment_type`` and
+    ``payment_type_fare_over_10`` (trips per type), ``vendor_fares`` (fare
+    sums per vendor) and ``pickup_hour`` (trips per hour). All table-wide
+    figures come from one aggregate pass; each grouping is one more pass,
+    so the session scans the trips four times.
     """
-    def fig(section: str, key, value) -> list:
-        return [F.lit(section).alias("section"), key.cast("string").alias("key"), value.cast("double").alias("value")]
-
-    parts = [
-        trips.agg(F.count(F.lit(1)).alias("v")).select(*fig("shape", F.lit("rows"), F.col("v"))),
-        trips.agg(F.count(F.lit(1)).alias("n")).select(*fig("shape", F.lit("columns"), F.lit(len(trips.columns)))),
-        busy_trips(trips).agg(F.count(F.lit(1)).alias("v")).select(*fig("busy_trips", F.lit("rows"), F.col("v"))),
-        trips_by_payment_type(trips).select(*fig("payment_type", F.col("payment_type"), F.col("trips"))),
-        trips_by_payment_type(trips).select(
-            *fig("payment_type_fare_over_10", F.col("payment_type"), F.col("trips_fare_over_10"))
-        ),
-        fares_by_vendor(trips).select(*fig("vendor_fares", F.col("vendor_id"), F.col("sum_fare_amount"))),
-        trips_by_pickup_hour(trips).select(*fig("pickup_hour", F.col("pickup_hour"), F.col("count"))),
-        column_max(trips, "trip_distance", "v").select(*fig("max", F.lit("trip_distance"), F.col("v"))),
+
+    def fig(section: str, key, value):
+        return F.struct(
+            F.lit(section).alias("section"), key.cast("string").alias("key"), value.cast("double").alias("value")
+        )
+
+    stats = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("passenger_count") > BUSY_PASSENGERS).alias("busy"),
     ]
-    desc = describe_basic(trips, MONEY_COLUMNS)
-    for stat in ("count", "mean", "stddev", "min", "max"):
-        parts.append(desc.select(*fig(f"describe_{stat}", F.col("column_name"), F.col(stat))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for i, c in enumerate(MONEY_COLUMNS):
+        x = F.col(c).cast("double")
+        stats += [
+            F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+        ]
+    figures = [
+        fig("shape", F.lit("rows"), F.col("rows")),
+        fig("shape", F.lit("columns"), F.lit(len(trips.columns))),
+        fig("busy_trips", F.lit("rows"), F.col("busy")),
+        fig("max", F.lit("trip_distance"), F.col(f"hi{MONEY_COLUMNS.index('trip_distance')}")),
+    ]
+    for stat, prefix in (("count", "c"), ("mean", "m"), ("stddev", "s"), ("min", "lo"), ("max", "hi")):
+        figures += [fig(f"describe_{stat}", F.lit(c), F.col(f"{prefix}{i}")) for i, c in enumerate(MONEY_COLUMNS)]
+    table_wide = trips.agg(*stats).select(F.inline(F.array(*figures)))
+
+    payments = trips_by_payment_type(trips).select(
+        F.inline(
+            F.array(
+                fig("payment_type", F.col("payment_type"), F.col("trips")),
+                fig("payment_type_fare_over_10", F.col("payment_type"), F.col("trips_fare_over_10")),
+            )
+        )
+    )
+    vendors = fares_by_vendor(trips).select(F.inline(F.array(fig("vendor_fares", F.col("vendor_id"), F.col("sum_fare_amount")))))
+    hours = trips_by_pickup_hour(trips).select(F.inline(F.array(fig("pickup_hour", F.col("pickup_hour"), F.col("count")))))
+    return table_wide.unionByName(payments).unionByName(vendors).unionByName(hours)
 
 
 # --------------------------------------------------------------------------- reports over a data folder

@@ -127,6 +127,29 @@ def region_sales_share(txns: DataFrame, stores: DataFrame) -> DataFrame:
     return per.select("region", "regional_total", F.try_divide(F.col("regional_total"), total).alias("share"))
 
 
+LATE_AFTER_MINUTES = 60
+
+
+def late_arrivals(txns: DataFrame, late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Per store: distinct transactions, how many arrived more than ``late_after_minutes`` after
+    their till time, the late share, and the longest delay in whole minutes.
+
+    Each transaction counts once (its copies are identical); this is the
+    figure to size a streaming watermark or a reprocessing window by.
+    """
+    once = txns.dropDuplicates(["transaction_id"])
+    delay = F.timestamp_diff("MINUTE", F.col("txn_ts"), F.col("received_at"))
+    per = once.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(delay > late_after_minutes).alias("late"),
+        F.max(delay).alias("max_delay_minutes"),
+    )
+    return per.select(
+        "store_id", "transactions", "late", (F.col("late") / F.col("transactions")).alias("late_share"),
+        "max_delay_minutes",
+    )
+
+
 def with_txn_date(txns: DataFrame) -> DataFrame:
     return txns.select(*TXN_COLUMNS, F.to_date("txn_ts").alias("txn_date"))
 
@@ -175,6 +198,10 @@ def region_sales_share_report(spark: SparkSession, base: str) -> DataFrame:
     return region_sales_share(_txns(spark, base), read_table(spark, base, "stores"))
 
 
+def late_till_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    return late_arrivals(_txns(spark, base))
+
+
 def txn_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
     """Write the transactions by date into a new folder and return the dataset read back."""
     path = new_run_dir(spark, "txn_by_date")

@@ -71,3 +71,11 @@ WITH u AS (SELECT DISTINCT ON (transaction_id) * FROM pos_txns)
 SELECT store_id, date_trunc('hour', txn_ts) AS hour_start, count(*) AS txn_count, sum(price * quantity) AS revenue
 FROM u GROUP BY store_id, date_trunc('hour', txn_ts)
 """
+
+LATE_TILL_ARRIVALS = """
+WITH u AS (SELECT DISTINCT ON (transaction_id) *,
+    CAST(trunc((epoch_us(received_at) - epoch_us(txn_ts)) / 60000000.0) AS BIGINT) AS delay FROM pos_txns)
+SELECT store_id, count(*) AS transactions, count(*) FILTER (WHERE delay > 60) AS late,
+  count(*) FILTER (WHERE delay > 60) / count(*) AS late_share, max(delay) AS max_delay_minutes
+FROM u GROUP BY store_id
+"""

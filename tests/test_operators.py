@@ -78,3 +78,15 @@ def test_scan_csv_columns(spark, scratch):
     write_csv(df, f"{scratch}/csv")
     got = scan_csv_columns(spark, f"{scratch}/csv", ["ID", "Severity"]).collect()
     assert sorted(tuple(r) for r in got) == [("A-1", "3"), ("A-2", "1")]
+
+
+def test_trip_session_figures(spark, small_dir):
+    from emporia.plans import taxi
+
+    trips = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    figs = {(r["section"], r["key"]): r["value"] for r in taxi.trip_session(trips).collect()}
+    assert figs[("shape", "rows")] == trips.count()
+    assert figs[("shape", "columns")] == 8
+    assert figs[("busy_trips", "rows")] == trips.where("passenger_count > 2").count()
+    assert figs[("max", "trip_distance")] == trips.agg(F.max("trip_distance")).first()[0]
+    assert sum(v for (s, _), v in figs.items() if s == "payment_type") == trips.count()

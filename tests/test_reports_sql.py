@@ -56,6 +56,8 @@ CASES = [
     (inventory.top_selling_products_report, inventory_sql.TOP_SELLING_PRODUCTS),
     (inventory.customer_order_summary_report, inventory_sql.CUSTOMER_ORDER_SUMMARY),
     (inventory.current_stock_by_product, inventory_sql.CURRENT_STOCK_BY_PRODUCT),
+    (inventory.stock_by_warehouse_report, inventory_sql.STOCK_BY_WAREHOUSE),
+    (tills.late_till_arrivals, tills_sql.LATE_TILL_ARRIVALS),
 ]
 
 

@@ -40,9 +40,14 @@ def exact_sum(c: Column, dtype: DecimalType = SUM_DECIMAL) -> Column:
     return F.sum(c.cast(dtype))
 
 
-def exact_mean(c: Column, dtype: DecimalType = SUM_DECIMAL) -> Column:
-    """Exact decimal sum divided by the count, as DOUBLE (NULL on no values)."""
-    return (F.sum(c.cast(dtype)).cast("double") / F.count(c)).cast("double")
+def exact_mean(c: Column, dtype: DecimalType = WIDE_DECIMAL) -> Column:
+    """Mean of the non-NULL values from an exact decimal sum, as DOUBLE (NULL on no values).
+
+    Spark's ``avg`` of doubles depends on how partial sums are merged, so a
+    re-partitioned or recomputed input can change its last bits; a mean
+    that decides which rows pass a filter must not.
+    """
+    return F.try_divide(F.sum(c.cast(dtype)).cast("double"), F.count(c))
 
 
 def tier(c: Column, bounds: Sequence[tuple[float, str]], default: str) -> Column:

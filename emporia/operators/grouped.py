@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.money import exact_mean
+
 
 def _null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     renamed = other
@@ -36,7 +38,7 @@ def with_group_value(df: DataFrame, by: Sequence[str], value: Column, alias: str
 
 def with_group_mean(df: DataFrame, value: str, by: Sequence[str], alias: str) -> DataFrame:
     """Group mean of ``value`` on every row."""
-    return with_group_value(df, by, F.avg(F.col(value)), alias)
+    return with_group_value(df, by, exact_mean(F.col(value)), alias)
 
 
 def with_group_sum(df: DataFrame, value: str, by: Sequence[str], alias: str, zero_if_none: bool = True) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.functions.money import exact_mean
+
 
 def median_of(df: DataFrame, column: str) -> Column:
     """Exact median of the non-NULL values (mean of the two middle values when even).
@@ -22,7 +24,7 @@ def median_of(df: DataFrame, column: str) -> Column:
 
 def mean_of(df: DataFrame, column: str) -> Column:
     """Mean of the non-NULL values."""
-    return df.select(F.avg(F.col(column).cast("double"))).scalar()
+    return df.select(exact_mean(F.col(column))).scalar()
 
 
 def impute_median(df: DataFrame, column: str, stats_from: DataFrame | None = None) -> DataFrame:

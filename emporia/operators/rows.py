@@ -32,7 +32,9 @@ def filter_above_mean(df: DataFrame, column: str) -> DataFrame:
     The mean is a scalar subquery in the same plan, not a value pulled to the
     driver or a window over the whole table.
     """
-    mean = df.select(F.avg(column)).scalar()
+    from emporia.functions.money import exact_mean
+
+    mean = df.select(exact_mean(F.col(column))).scalar()
     return df.filter(F.col(column) > mean)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.functions.money import SUM_DECIMAL
+from emporia.functions.money import SUM_DECIMAL, exact_mean
 from emporia.operators.grouped import with_group_value
 from emporia.plans.sales import STRICT, clean_sales, strict_line_amounts
 from emporia.sources.tables import read_table
@@ -32,7 +32,7 @@ ANOMALY_COLUMNS = [
 def flag_series(days: DataFrame, source: str, threshold: float = THRESHOLD) -> DataFrame:
     """Z-score each ``(entity_id, day, value)`` against its entity's mean and sample deviation."""
     stats = with_group_value(
-        days, ["entity_id"], F.struct(F.avg("value").alias("m"), F.stddev_samp("value").alias("s")), "_stats"
+        days, ["entity_id"], F.struct(exact_mean(F.col("value")).alias("m"), F.stddev_samp("value").alias("s")), "_stats"
     )
     z = F.try_divide(F.col("value") - F.col("_stats.m"), F.col("_stats.s"))
     return stats.select(

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.functions.money import exact_mean
 from emporia.functions.parsing import iso_timestamp, minutes_between
 from emporia.operators.grouped import with_dense_rank_desc, with_group_mean
 from emporia.session import new_run_dir
@@ -53,7 +54,7 @@ def incident_durations(
         F.col("state").isin(list(states)) & F.col("severity").isNotNull()
     )
     kept = duration_minutes(kept)
-    fill = kept.select(F.avg("temperature_f")).scalar()
+    fill = kept.select(exact_mean(F.col("temperature_f"))).scalar()
     kept = kept.withColumn("temperature_f", F.coalesce(F.col("temperature_f"), fill))
     kept = kept.where(F.col("duration_mins") > 0)
     kept = with_group_mean(kept, "temperature_f", ["state"], "state_avg_temp")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.functions.money import exact_mean
 from emporia.operators.profile import describe_full
 from emporia.operators.rows import filter_above
 
@@ -26,7 +27,7 @@ def phone_usage_session(
         return [F.lit(section).alias("section"), key.cast("string").alias("key"), value.cast("double").alias("value")]
 
     adults = filter_above(people, age, adult_age)
-    threshold = people.select(F.avg(hours)).scalar()
+    threshold = people.select(exact_mean(F.col(hours))).scalar()
     parts = [
         people.agg(F.count(F.lit(1)).alias("v")).select(*fig("shape", F.lit("rows"), F.col("v"))),
         people.agg(F.count(F.lit(1)).alias("v")).select(*fig("shape", F.lit("columns"), F.lit(len(people.columns)))),

@@ -46,6 +46,7 @@ from emporia.functions.money import (
     STRICT_TIERS,
     SUM_DECIMAL,
     WIDE_DECIMAL,
+    exact_mean,
     tier,
 )
 from emporia.functions.parsing import (
@@ -166,7 +167,7 @@ def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
         )
         lines = lines.fillna({"discount": 0.0})
         # One scalar subquery holds both statistics; attaching it once lets Spark reuse it.
-        stats = lines.select(F.struct(F.median("quantity").alias("q"), F.avg("price").alias("p"))).scalar()
+        stats = lines.select(F.struct(F.median("quantity").alias("q"), exact_mean(F.col("price")).alias("p"))).scalar()
         lines = lines.withColumn("_stats", stats)
         repaired = lines.select(
             "order_id",

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.functions.money import exact_mean
 from emporia.functions.parsing import iso_timestamp
 from emporia.operators.impute import median_of
 from emporia.operators.ordering import slice_rows
@@ -50,9 +51,9 @@ def busy_trips(trips: DataFrame, passengers: int = BUSY_PASSENGERS) -> DataFrame
 
 def above_mean_cohort(df: DataFrame, filter_column: str, measure: str) -> DataFrame:
     """Rows above the table-wide mean of ``filter_column``: their count and the mean of ``measure``."""
-    threshold = df.select(F.avg(filter_column)).scalar()
+    threshold = df.select(exact_mean(F.col(filter_column))).scalar()
     cohort = df.where(F.col(filter_column) > threshold)
-    return cohort.agg(F.count(F.lit(1)).alias("cohort_rows"), F.avg(F.col(measure).cast("double")).alias("cohort_mean"))
+    return cohort.agg(F.count(F.lit(1)).alias("cohort_rows"), exact_mean(F.col(measure)).alias("cohort_mean"))
 
 
 def impute_trips(trips: DataFrame) -> DataFrame:

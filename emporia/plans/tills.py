@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.money import exact_mean
 from emporia.operators.grouped import with_group_mean, with_group_sum, with_table_value
 from emporia.plans.inventory import loaded_products
 from emporia.session import new_run_dir
@@ -59,7 +60,7 @@ def store_metrics(txns: DataFrame, price_bound: float = PRICE_BOUND) -> DataFram
         F.coalesce(F.sum(F.when(F.col("price") > price_bound, F.col("quantity"))), F.lit(0))
         .cast("bigint")
         .alias("bulk_expensive_items"),
-        F.avg(F.col("price") * F.col("quantity")).alias("avg_transaction_value"),
+        exact_mean(F.col("price") * F.col("quantity")).alias("avg_transaction_value"),
     )
 
 
@@ -110,7 +111,7 @@ def brand_benchmark(
 def store_vs_global_avg(txns: DataFrame) -> DataFrame:
     """For every row: the table-wide mean price and the mean price of its store."""
     rows = txns.select("store_id", "price")
-    rows = with_table_value(rows, F.avg("price"), "global_avg")
+    rows = with_table_value(rows, exact_mean(F.col("price")), "global_avg")
     return with_group_mean(rows, "price", ["store_id"], "store_avg").select("store_id", "global_avg", "store_avg")
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the incident reports, used by the tests to check the Spark jobs."""
+"""DuckDB SQL stating the incident reports, used by the tests to check the Spark jobs."""
 
 _TS = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?') "

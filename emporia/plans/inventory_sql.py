@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-entry and stock reports, used by the tests."""
+"""DuckDB SQL stating the order-entry and stock reports, used by the tests."""
 
 from emporia.plans.tills_sql import LOADED_PRODUCTS
 

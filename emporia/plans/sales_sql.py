@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports, used by the tests to check the Spark jobs.
+"""DuckDB SQL stating the sales reports, used by the tests to check the Spark jobs.
 
 The tables are views under their landed names. Each constant states one
 report directly from the landed tables; shared steps are composed from the

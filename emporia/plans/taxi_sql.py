@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the taxi-trip and table profiles, used by the tests."""
+"""DuckDB SQL stating the taxi-trip and table profiles, used by the tests."""
 
 _TS = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?') "

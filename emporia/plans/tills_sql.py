@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the till reports, used by the tests to check the Spark jobs."""
+"""DuckDB SQL stating the till reports, used by the tests to check the Spark jobs."""
 
 LOADED_PRODUCTS = """
 WITH s AS (SELECT *, row_number() OVER () AS rn FROM product_listings),

@@ -1,4 +1,4 @@
-"""Till, incident, taxi, profile and order-entry reports against their reference SQL."""
+"""Till, incident, taxi, profile and order-entry reports against their DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def test_matches_sql(spark, request, folder, query, sql):
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_order_creation_totals(spark, request, folder):
-    """Orders match the reference totals; ids are unique and creation times shared."""
+    """Orders match the SQL totals; ids are unique and creation times shared."""
     base = request.getfixturevalue(folder)
     orders = inventory.order_creation(spark, base)
     assert_same_rows(

@@ -1,4 +1,4 @@
-"""Sales reports against their reference SQL, on the small, medium and odd data folders."""
+"""Sales reports against their DuckDB SQL, on the small, medium and odd data folders."""
 
 from __future__ import annotations
 

@@ -7,6 +7,7 @@ from emporia.operators.grouped import (
     with_group_value,
     with_table_value,
 )
+from emporia.operators.keys import assign_consecutive_keys
 from emporia.operators.impute import impute_mean, impute_median, mean_of, median_of
 from emporia.operators.ordering import slice_rows, sort_rows, total_order
 from emporia.operators.profile import (
@@ -35,6 +36,7 @@ from emporia.operators.rows import (
 
 __all__ = [
     "approx_quantiles",
+    "assign_consecutive_keys",
     "coerce_numeric",
     "group_count",
     "group_sum",

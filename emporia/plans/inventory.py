@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.operators.keys import assign_consecutive_keys
 from emporia.operators.rows import one_row_per_key
 from emporia.plans.sales import clean_sales
 from emporia.session import new_run_dir
@@ -198,12 +199,15 @@ def create_orders(
     products: DataFrame,
     now: dt.datetime | None = None,
     first_order_id: Column | int = 1,
+    first_item_id: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """(orders, order_items) for a batch of requests.
 
     One PENDING order per request, even with no valid item; ``total_amount``
     is the sum of ``unit_price * quantity`` over priced lines with a
     quantity, 0 when there is none. Stock is neither checked nor reduced.
+    Lines get consecutive ``order_item_id`` keys from ``first_item_id`` in
+    (order, position) order.
     """
     prices = products.select("product_id", "unit_price")
     priced = request_items(requests, outer=True).join(prices, "product_id", "left")
@@ -222,7 +226,12 @@ def create_orders(
         _now_ntz(now).alias("created_at"),
     )
     items = price_order_lines(requests, products).withColumn("order_id", order_id_of(F.col("request_id"), requests, first_order_id))
-    items = items.select("order_id", "request_id", "item_position", "product_id", "quantity", "unit_price")
+    items = assign_consecutive_keys(
+        items.select("order_id", "request_id", "item_position", "product_id", "quantity", "unit_price"),
+        "order_item_id",
+        ["order_id", "item_position"],
+        start=first_item_id,
+    )
     return orders, items
 
 
@@ -241,9 +250,10 @@ def read_orders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return orders.drop(BATCH), items.drop(BATCH)
 
 
-def next_order_id(spark: SparkSession, root: str) -> int:
+def next_id(spark: SparkSession, path: str, key: str) -> int:
+    """One more than the largest ``key`` stored at ``path`` (1 for a new table)."""
     try:
-        row = spark.read.parquet(f"{root}/orders").agg(F.max("order_id")).first()
+        row = spark.read.parquet(path).agg(F.max(key)).first()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return 1
@@ -251,6 +261,10 @@ def next_order_id(spark: SparkSession, root: str) -> int:
     return 1 if row is None or row[0] is None else int(row[0]) + 1
 
 
+def next_order_id(spark: SparkSession, root: str) -> int:
+    return next_id(spark, f"{root}/orders", "order_id")
+
+
 # --------------------------------------------------------------------------- reports
 
 
@@ -368,7 +382,9 @@ def run_inventory_orders(
     stock = load_stock(spark, read_table(spark, base, "stock_levels"), f"{root}/inventory", now)
     customers = load_customers(spark, read_table(spark, base, "shoppers", with_row_order=True), f"{root}/customers")
     requests = read_table(spark, base, "order_requests")
-    orders, items = create_orders(requests, products, now, next_order_id(spark, root))
+    orders, items = create_orders(
+        requests, products, now, next_order_id(spark, root), next_id(spark, f"{root}/order_items", "order_item_id")
+    )
     write_orders(orders, items, root, bid)
     orders, items = read_orders(spark, root)
     reports = {

@@ -99,3 +99,12 @@ def test_stock_append_and_current_stock(spark, scratch):
     assert inventory.load_stock(spark, stock, target).count() == 10
     cur = {r["product_id"]: (r["warehouses"], r["stock_on_hand"]) for r in inventory.current_stock(stock).collect()}
     assert cur == {5: (2, 5), 6: (1, None)}
+
+
+def test_order_lines_get_consecutive_keys(spark, scratch):
+    products, requests = _seed(spark)
+    table = inventory.load_products(spark, products, f"{scratch}/products", NOW)
+    _, items = inventory.create_orders(requests, table, NOW, first_item_id=40)
+    keyed = sorted((r["order_item_id"], r["order_id"], r["item_position"]) for r in items.collect())
+    assert [k for k, _, _ in keyed] == [40, 41, 42, 43, 44]
+    assert [(o, p) for _, o, p in keyed] == sorted((o, p) for _, o, p in keyed)

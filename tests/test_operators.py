@@ -90,3 +90,15 @@ def test_trip_session_figures(spark, small_dir):
     assert figs[("busy_trips", "rows")] == trips.where("passenger_count > 2").count()
     assert figs[("max", "trip_distance")] == trips.agg(F.max("trip_distance")).first()[0]
     assert sum(v for (s, _), v in figs.items() if s == "payment_type") == trips.count()
+
+
+def test_consecutive_keys_follow_the_order(spark):
+    from emporia.operators import assign_consecutive_keys
+
+    rows = [(i % 97, f"r{i}") for i in range(2000)] + [(5, "r5")]  # a repeated row as well
+    df = spark.createDataFrame(rows, "g int, name string").repartition(9)
+    keyed = assign_consecutive_keys(df, "k", ["g", "name"], start=101, partitions=6).collect()
+    keys = sorted(r["k"] for r in keyed)
+    assert keys == list(range(101, 101 + len(rows)))
+    by_key = sorted(keyed, key=lambda r: r["k"])
+    assert [(r["g"], r["name"]) for r in by_key] == sorted(rows)

@@ -52,3 +52,11 @@ def test_state_means_are_not_windows_over_rows(spark, small_dir):
     )
     assert "Scan parquet" in plan
     assert raw.count("Window ") <= 1
+
+
+def test_rebalance_gives_exactly_n_partitions(spark, small_dir):
+    df = taxi.trip_rebalance(spark, small_dir)
+    assert df.rdd.getNumPartitions() == 10
+    sizes = df.rdd.glom().map(len).collect()
+    assert len(sizes) == 10 and sum(sizes) == spark.read.parquet(f"{small_dir}/taxi_trips.parquet").count()
+    assert max(sizes) - min(sizes) <= 1

@@ -80,3 +80,16 @@ def test_till_streams(spark, scratch):
         (2, T0 - dt.timedelta(days=2)): (1, 1.0),
     }
     assert hourly_revenue_table(spark, f"{scratch}/hourly").where(F.col("txn_count") < 1).count() == 0
+
+
+def test_sales_ingest_does_not_depend_on_batch_size(spark, scratch):
+    schema = sales.LANDED_SALES_SCHEMA
+    landing = f"{scratch}/landing"
+    for i, batch in enumerate(SALES):
+        _land(spark, [r + (T0 + dt.timedelta(hours=i),) for r in batch], schema, f"{landing}/chunk-{i:05d}")
+    results = []
+    for size in (1, 3):
+        work = f"{scratch}/run{size}"
+        ingest_sales(spark, f"{landing}/chunk-*", f"{work}/sales", f"{work}/q", f"{work}/ck", files_per_batch=size)
+        results.append(sorted(map(tuple, read_batches(spark, f"{work}/sales").collect())))
+    assert results[0] == results[1]

@@ -9,8 +9,8 @@ Two readers cover the two ways landed CSV is treated:
 - :func:`read_csv_inferred` infers a type per column from every cell (one
   distributed aggregate over the data, no sampling): integers become BIGINT,
   other numbers DOUBLE, anything else stays STRING. Empty cells are NULL and
-  do not decide a type; quoted empty text in a STRING column stays empty
-  text. Header names are lower-cased, and a missing path gives an empty table.
+  do not decide a type (a column with no other cell stays STRING); quoted
+  empty text in a STRING column stays empty text. Header names are lower-cased, and a missing path gives an empty table.
 """
 
 from __future__ import annotations
@@ -118,15 +118,16 @@ def infer_text_types(df: DataFrame) -> dict[str, DataType]:
     checks = []
     for name in df.columns:
         c = blank_to_null(F.col(name))
-        checks.append(F.bool_and(c.isNull() | (c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull())).alias(f"i{len(checks)}"))
-        checks.append(F.bool_and(c.isNull() | c.rlike(NUMBER_TEXT)).alias(f"n{len(checks)}"))
+        checks.append(F.bool_and(c.isNull() | (c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull())))
+        checks.append(F.bool_and(c.isNull() | c.rlike(NUMBER_TEXT)))
+        checks.append(F.count(c))
     if not checks:
         return {}
-    row = df.agg(*checks).first()
+    row = df.agg(*[x.alias(f"k{i}") for i, x in enumerate(checks)]).first()
     types: dict[str, DataType] = {}
     for i, name in enumerate(df.columns):
-        is_int, is_num = row[2 * i], row[2 * i + 1]
-        if is_int is None:  # no rows at all
+        is_int, is_num, filled = row[3 * i], row[3 * i + 1], row[3 * i + 2]
+        if not filled:  # no non-empty cell decides a type
             types[name] = StringType()
         elif is_int:
             types[name] = LongType()

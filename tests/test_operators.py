@@ -102,3 +102,19 @@ def test_consecutive_keys_follow_the_order(spark):
     assert keys == list(range(101, 101 + len(rows)))
     by_key = sorted(keyed, key=lambda r: r["k"])
     assert [(r["g"], r["name"]) for r in by_key] == sorted(rows)
+
+
+def test_inferred_csv_types_and_missing_path(spark, scratch):
+    from emporia.sources.csv import read_csv_inferred
+
+    assert read_csv_inferred(spark, f"{scratch}/does-not-exist").count() == 0
+    df = spark.createDataFrame(
+        [("1", "2.0", "abc", "", "5"), ("2", "-3", "4.5", None, None)], "A string, B string, C string, D string, E string"
+    )
+    write_csv(df, f"{scratch}/typed")
+    out = read_csv_inferred(spark, f"{scratch}/typed")
+    assert [(f.name, f.dataType.simpleString()) for f in out.schema.fields] == [
+        ("a", "bigint"), ("b", "double"), ("c", "string"), ("d", "string"), ("e", "bigint"),
+    ]
+    rows = sorted(tuple(r) for r in out.collect())
+    assert rows == [(1, 2.0, "abc", "", 5), (2, -3.0, "4.5", None, None)]

@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.functions.money import exact_mean
 from emporia.operators.keys import assign_consecutive_keys
 from emporia.operators.rows import one_row_per_key
 from emporia.plans.sales import clean_sales
@@ -310,6 +311,22 @@ def current_stock(stock: DataFrame) -> DataFrame:
     )
 
 
+def supplier_catalog_coverage(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier id of the product table (NULL its own row): products listed, products with a
+    category, their exact mean unit price, and the supplier's name when the supplier table knows it.
+    """
+    per = products.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count("category").alias("categorized"),
+        exact_mean(F.col("unit_price")).alias("avg_unit_price"),
+    )
+    names = suppliers.select("supplier_id", "supplier_name")
+    return per.join(names, "supplier_id", "left").select(
+        "supplier_id", "supplier_name", F.col("supplier_name").isNotNull().alias("known_supplier"),
+        "products", "categorized", "avg_unit_price",
+    )
+
+
 def stock_by_warehouse(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Current stock per warehouse: the latest record per (product, warehouse), summed per warehouse.
 
@@ -487,6 +504,13 @@ def current_stock_by_product(spark: SparkSession, base: str) -> DataFrame:
     return current_stock(read_table(spark, base, "stock_levels"))
 
 
+def supplier_catalog_coverage_report(spark: SparkSession, base: str) -> DataFrame:
+    landed = read_table(spark, base, "supply_firms", with_row_order=True)
+    named, _ = split_required(landed, ["supplier_name"])
+    suppliers = one_row_per_key(named, ["supplier_id"], F.col(ROW_ORDER), keep="last").select(*SUPPLIER_COLUMNS)
+    return supplier_catalog_coverage(_loaded_products(spark, base), suppliers)
+
+
 def stock_by_warehouse_report(spark: SparkSession, base: str) -> DataFrame:
     landed = read_table(spark, base, "warehouses", with_row_order=True)
     warehouses = one_row_per_key(landed, ["warehouse_id"], F.col(ROW_ORDER), keep="last").select(*WAREHOUSE_COLUMNS)

@@ -75,3 +75,12 @@ w AS ({WAREHOUSE_LOAD})
 SELECT p.warehouse_id, w.warehouse_name, p.products, p.stock_on_hand, p.negative_records
 FROM p LEFT JOIN w ON p.warehouse_id = w.warehouse_id
 """
+
+SUPPLIER_CATALOG_COVERAGE = f"""
+WITH p AS ({LOADED_PRODUCTS}), s AS ({SUPPLIER_LOAD}),
+g AS (SELECT supplier_id, count(*) AS products, count(category) AS categorized, avg(unit_price) AS avg_unit_price
+  FROM p GROUP BY supplier_id)
+SELECT g.supplier_id, s.supplier_name, s.supplier_name IS NOT NULL AS known_supplier, g.products, g.categorized,
+  g.avg_unit_price
+FROM g LEFT JOIN s ON g.supplier_id = s.supplier_id
+"""

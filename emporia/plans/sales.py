@@ -492,6 +492,45 @@ def customer_monthly_spend(enriched: DataFrame) -> DataFrame:
     )
 
 
+def customer_rfm(enriched: DataFrame) -> DataFrame:
+    """Strict: recency, frequency and spend per customer over lines with a known customer and date.
+
+    ``recency_days`` counts days from the customer's last order date to the
+    last order date of the whole table (a scalar subquery); ``orders`` counts
+    distinct order ids, ``lines`` rows, ``net_sales`` the cents-rounded exact total.
+    """
+    rows = enriched.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    latest = rows.select(F.max("order_date")).scalar()
+    per = rows.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.round(F.sum(F.col("net_sales").cast(SUM_DECIMAL)), _CENT).cast("double").alias("net_sales"),
+    )
+    return per.select(
+        "customer_id", "last_order_date", F.datediff(latest, F.col("last_order_date")).alias("recency_days"),
+        "orders", "lines", "net_sales",
+    )
+
+
+def monthly_basket_size(enriched: DataFrame) -> DataFrame:
+    """Strict: per calendar month with known dates, distinct orders, lines, lines per order and net per order.
+
+    Net per order divides the exact monthly total by the order count and rounds to cents.
+    """
+    rows = enriched.where(F.col("order_date").isNotNull() & F.col("order_id").isNotNull())
+    per = rows.groupBy("sales_year", "sales_month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("net_sales").cast(SUM_DECIMAL)).alias("_net"),
+    )
+    return per.select(
+        "sales_year", "sales_month", "orders", "lines",
+        (F.col("lines") / F.col("orders")).alias("lines_per_order"),
+        F.round(F.col("_net") / F.col("orders"), _CENT).cast("double").alias("net_per_order"),
+    )
+
+
 # --------------------------------------------------------------------------- whole jobs
 
 
@@ -685,6 +724,14 @@ def customer_monthly_spend_report(spark: SparkSession, base: str) -> DataFrame:
     return customer_monthly_spend(enriched_strict(spark, base))
 
 
+def customer_rfm_report(spark: SparkSession, base: str) -> DataFrame:
+    return customer_rfm(enriched_strict(spark, base))
+
+
+def monthly_basket_size_report(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_basket_size(enriched_strict(spark, base))
+
+
 def sales_etl_strict(spark: SparkSession, base: str) -> DataFrame:
     """Run the strict job into a new folder under the shared checkpoint folder; return final_sales_data."""
     paths = run_sales_etl_strict(spark, base, new_run_dir(spark, "sales_etl_strict"))

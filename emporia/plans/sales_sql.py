@@ -243,3 +243,20 @@ SELECT order_id, customer_id, product_id,
   CAST(NULLIF(discount, '') AS BIGINT) AS discount, NULLIF(order_date, '') AS order_date
 FROM retail_lines
 """
+
+CUSTOMER_RFM = f"""
+WITH e AS (SELECT * FROM ({STRICT_ENRICHED}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT customer_id, max(order_date) AS last_order_date,
+  CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM e)) AS INTEGER) AS recency_days,
+  count(DISTINCT order_id) AS orders, count(*) AS lines, CAST(round(sum(net_exact), 2) AS DOUBLE) AS net_sales
+FROM e GROUP BY customer_id
+"""
+
+MONTHLY_BASKET_SIZE = f"""
+WITH e AS (SELECT * FROM ({STRICT_ENRICHED}) WHERE order_date IS NOT NULL AND order_id IS NOT NULL),
+m AS (SELECT sales_year, sales_month, count(DISTINCT order_id) AS orders, count(*) AS lines,
+  sum(net_exact) AS net FROM e GROUP BY sales_year, sales_month)
+SELECT sales_year, sales_month, orders, lines, lines / orders AS lines_per_order,
+  CAST(round(net / orders, 2) AS DOUBLE) AS net_per_order
+FROM m
+"""

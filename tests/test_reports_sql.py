@@ -57,6 +57,7 @@ CASES = [
     (inventory.customer_order_summary_report, inventory_sql.CUSTOMER_ORDER_SUMMARY),
     (inventory.current_stock_by_product, inventory_sql.CURRENT_STOCK_BY_PRODUCT),
     (inventory.stock_by_warehouse_report, inventory_sql.STOCK_BY_WAREHOUSE),
+    (inventory.supplier_catalog_coverage_report, inventory_sql.SUPPLIER_CATALOG_COVERAGE),
     (tills.late_till_arrivals, tills_sql.LATE_TILL_ARRIVALS),
 ]
 

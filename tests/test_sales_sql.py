@@ -33,6 +33,8 @@ CASES = [
     (sales.product_movement_repair, sales_sql.PRODUCT_MOVEMENT_REPAIR),
     (sales.customer_monthly_spend_report, sales_sql.CUSTOMER_MONTHLY_SPEND),
     (sales.sales_etl_repair, sales_sql.SALES_ETL_REPAIR),
+    (sales.customer_rfm_report, sales_sql.CUSTOMER_RFM),
+    (sales.monthly_basket_size_report, sales_sql.MONTHLY_BASKET_SIZE),
 ]
 
 

@@ -1,7 +1,8 @@
 """Dated file archive: list output files, copy them to an archive, summarise and report.
 
-The file list is a DataFrame: the root's top-level entries are listed once,
-and each top-level folder is then walked by its own task on the executors.
+The file list is a DataFrame: the first folder levels are listed once on the
+driver (names only), and each folder below them is walked by its own task on
+the executors.
 Copies are a ``mapInPandas`` over the manifest, so many files are copied in
 parallel and bytes stream through the executors in chunks, never through the
 driver. A copy writes a task-private temporary file and renames it into place,
@@ -59,18 +60,34 @@ def _walk(root: str, folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["path", "size_bytes"])
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, min_folders: int | None = None, max_depth: int = 3) -> DataFrame:
     """Every file below ``root``: its '/'-separated path relative to the root and its size.
 
-    Empty files and names starting with '_' or '.' are included.
+    Empty files and names starting with '_' or '.' are included. Folders are
+    expanded level by level on the driver (names only, at most ``max_depth``
+    levels) until there are at least ``min_folders`` of them (default: twice
+    the default parallelism); each remaining folder is then walked by its own
+    task, so one large subtree does not serialise the listing.
     """
     filesystem, root_path = _filesystem(root)
-    top = filesystem.get_file_info(pafs.FileSelector(root_path, recursive=False))
-    files = [(posixpath.relpath(i.path, root_path), int(i.size)) for i in top if i.type == pafs.FileType.File]
-    folders = [(posixpath.relpath(i.path, root_path),) for i in top if i.type == pafs.FileType.Directory]
+    target = min_folders or 2 * spark.sparkContext.defaultParallelism
+    files: list[tuple[str, int]] = []
+    frontier = [root_path]
+    for _ in range(max_depth):
+        next_level = []
+        for folder in frontier:
+            for info in filesystem.get_file_info(pafs.FileSelector(folder, recursive=False)):
+                if info.type == pafs.FileType.File:
+                    files.append((posixpath.relpath(info.path, root_path), int(info.size)))
+                elif info.type == pafs.FileType.Directory:
+                    next_level.append(info.path)
+        frontier = next_level
+        if not frontier or len(frontier) >= target:
+            break
     listed = spark.createDataFrame(files, MANIFEST_SCHEMA)
-    if folders:
-        dirs = spark.createDataFrame(folders, "path string").repartition(len(folders))
+    if frontier:
+        rel = [(posixpath.relpath(f, root_path),) for f in frontier]
+        dirs = spark.createDataFrame(rel, "path string").repartition(min(len(rel), max(target, 1)))
         listed = listed.unionByName(dirs.mapInPandas(lambda it: _walk(root, it), MANIFEST_SCHEMA))
     return listed
 
@@ -93,13 +110,18 @@ def _copy_one(src_fs, src: str, dst_fs, dst: str) -> None:
     parent = posixpath.dirname(dst)
     dst_fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{posixpath.basename(dst)}.{uuid.uuid4().hex}.tmp"
-    with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(tmp) as writer:
-        while True:
-            chunk = reader.read(_CHUNK)
-            if not chunk:
-                break
-            writer.write(chunk)
-    dst_fs.move(tmp, dst)
+    try:
+        with src_fs.open_input_stream(src) as reader, dst_fs.open_output_stream(tmp) as writer:
+            while True:
+                chunk = reader.read(_CHUNK)
+                if not chunk:
+                    break
+                writer.write(chunk)
+        dst_fs.move(tmp, dst)
+    except BaseException:
+        if dst_fs.get_file_info(tmp).type != pafs.FileType.NotFound:
+            dst_fs.delete_file(tmp)
+        raise
 
 
 def _copier(root: str, dest: str):

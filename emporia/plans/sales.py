@@ -156,20 +156,28 @@ def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
     if profile == STRICT:
         return clean_distinct_strict(distinct_sales(raw))
     if profile == REPAIR:
-        lines = distinct_sales(raw).select(
+        # The statistics and the kept lines both read one deduplicating aggregate. Its row count
+        # column is used by both, and the final filter refers to it, so the filter is not pushed
+        # below the aggregate: the two subtrees stay identical and Spark shuffles the raw lines once.
+        distinct = raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        seen = F.col("_copies") > 0
+        lines = distinct.select(
             "order_id",
             "customer_id",
             "product_id",
             double_from_text("quantity").alias("quantity"),
             double_from_text("price").alias("price"),
-            double_from_text("discount").alias("discount"),
+            F.coalesce(double_from_text("discount"), F.lit(0.0)).alias("discount"),
             "order_date",
+            "_copies",
         )
-        lines = lines.fillna({"discount": 0.0})
-        # One scalar subquery holds both statistics; attaching it once lets Spark reuse it.
-        stats = lines.select(F.struct(F.median("quantity").alias("q"), exact_mean(F.col("price")).alias("p"))).scalar()
-        lines = lines.withColumn("_stats", stats)
-        repaired = lines.select(
+        stats = lines.select(
+            F.struct(
+                F.median(F.when(seen, F.col("quantity"))).alias("q"),
+                exact_mean(F.when(seen, F.col("price"))).alias("p"),
+            )
+        ).scalar()
+        repaired = lines.withColumn("_stats", stats).select(
             "order_id",
             "customer_id",
             "product_id",
@@ -177,8 +185,10 @@ def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
             F.coalesce(F.col("price"), F.col("_stats.p")).alias("price"),
             "discount",
             iso_date_midnight("order_date").alias("order_date"),
+            seen.alias("_seen"),
         )
-        return repaired.filter((F.col("quantity") > 0) & (F.col("price") > 0))
+        keep = F.when(F.col("_seen"), (F.col("quantity") > 0) & (F.col("price") > 0)).otherwise(F.lit(False))
+        return repaired.filter(keep).drop("_seen")
     raise ValueError(f"unknown profile {profile!r}")
 
 

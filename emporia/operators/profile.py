@@ -77,11 +77,24 @@ def describe_basic(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return row.select(F.inline(rows))
 
 
-def describe_full(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per numeric column: count, null count, mean, sample std, min, interpolated quartiles, max.
+def _quartiles(c: str, interpolation: str):
+    if interpolation == "linear":
+        return F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75])
+    if interpolation == "nearest":
+        quoted = f"CAST(`{c}` AS DOUBLE)"
+        return F.array(
+            *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {quoted})") for q in (0.25, 0.5, 0.75)]
+        )
+    raise ValueError(f"unknown interpolation {interpolation!r}")
+
+
+def describe_full(df: DataFrame, columns: Sequence[str] | None = None, interpolation: str = "linear") -> DataFrame:
+    """Per numeric column: count, null count, mean, sample std, min, quartiles, max.
 
-    Quartiles interpolate linearly between the two nearest ranks (position
-    ``q * (count - 1)``), using Spark's exact ``percentile``.
+    With ``interpolation="linear"`` quartiles interpolate between the two
+    nearest ranks (position ``q * (count - 1)``), using Spark's exact
+    ``percentile``; with ``"nearest"`` they are actual values of the column
+    (``percentile_disc``).
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     aggs = []
@@ -93,7 +106,7 @@ def describe_full(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
+            _quartiles(c, interpolation).alias(f"q{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
     row = df.agg(*aggs)

@@ -118,3 +118,13 @@ def test_inferred_csv_types_and_missing_path(spark, scratch):
     ]
     rows = sorted(tuple(r) for r in out.collect())
     assert rows == [(1, 2.0, "abc", "", 5), (2, -3.0, "4.5", None, None)]
+
+
+def test_describe_quartile_methods(spark):
+    from emporia.operators import describe_full
+
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4)] + [(None,)], "x double")
+    lin = describe_full(df, ["x"]).first()
+    near = describe_full(df, ["x"], interpolation="nearest").first()
+    assert (lin["count"], lin["null_count"], lin["p25"], lin["p50"], lin["p75"]) == (4, 1, 1.75, 2.5, 3.25)
+    assert {near["p25"], near["p50"], near["p75"]} <= {1.0, 2.0, 3.0, 4.0}

@@ -81,3 +81,19 @@ def test_order_creation_totals(spark, request, folder):
     )
     assert orders.select("order_id").distinct().count() == orders.count()
     assert orders.select("created_at").distinct().count() == 1
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approx_quartiles_are_within_the_stated_rank_error(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    con = duck(base)
+    for row in profiling.approx_quantile_profile(spark, base).collect():
+        table, column = row["column_name"].split(".")
+        n, below, upto = con.execute(
+            f"SELECT count({column}), count(*) FILTER (WHERE {column} < ?), count(*) FILTER (WHERE {column} <= ?) "
+            f"FROM {table}",
+            [row["value"], row["value"]],
+        ).fetchone()
+        target = row["quantile"] * n
+        # the value's ranks (below + 1 .. upto) must reach into target ± 1% of n
+        assert below + 1 <= target + 0.01 * n + 1 and upto >= target - 0.01 * n

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.files import ARCHIVED_SUFFIXES, archive_path, base_name, content_type, last_suffix
+from emporia.sources.files import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +41,7 @@ MANIFEST_SCHEMA = "path string, size_bytes bigint"
 RESULT_SCHEMA = "source_path string, file_name string, status string, blob_path string"
 
 
-def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    if uri.startswith("file:"):
-        uri = "/" + uri[len("file:"):].lstrip("/")
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri.rstrip("/") or "/"
-    return pafs.FileSystem.from_uri(uri)
+_filesystem = filesystem
 
 
 def _walk(root: str, folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

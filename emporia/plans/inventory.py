@@ -29,6 +29,7 @@ from emporia.operators.keys import assign_consecutive_keys
 from emporia.operators.rows import one_row_per_key
 from emporia.plans.sales import clean_sales
 from emporia.session import new_run_dir
+from emporia.sources.files import is_committed, partition_values
 from emporia.sources.tables import ROW_ORDER, drop_row_order, read_table
 
 VERSION = "version"
@@ -58,14 +59,16 @@ def _order_of(df: DataFrame) -> Column:
 
 
 def current_version(spark: SparkSession, target: str) -> int | None:
-    """Newest snapshot number of a versioned table, or ``None`` if the table does not exist."""
-    try:
-        row = spark.read.parquet(target).agg(F.max(VERSION)).first()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return None if row is None or row[0] is None else int(row[0])
+    """Newest committed snapshot number of a versioned table, or ``None`` if there is none.
+
+    Found by listing the ``version=<n>`` folder names (metadata only); a folder
+    that a failed write left without its commit marker is skipped.
+    """
+    versions = sorted((int(v) for v in partition_values(target, VERSION) if v.isdigit()), reverse=True)
+    for v in versions:
+        if is_committed(f"{target}/{VERSION}={v}"):
+            return v
+    return None
 
 
 def read_versioned(spark: SparkSession, target: str) -> DataFrame | None:

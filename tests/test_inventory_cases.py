@@ -108,3 +108,16 @@ def test_order_lines_get_consecutive_keys(spark, scratch):
     keyed = sorted((r["order_item_id"], r["order_id"], r["item_position"]) for r in items.collect())
     assert [k for k, _, _ in keyed] == [40, 41, 42, 43, 44]
     assert [(o, p) for _, o, p in keyed] == sorted((o, p) for _, o, p in keyed)
+
+
+def test_upsert_skips_an_uncommitted_snapshot(spark, scratch):
+    import os
+
+    batch = spark.createDataFrame([(1, "W1", "L1")], "warehouse_id bigint, warehouse_name string, location string")
+    target = f"{scratch}/warehouses"
+    inventory.load_warehouses(spark, batch, target)
+    os.makedirs(f"{target}/version=7".replace("file:", ""), exist_ok=True)  # as a crashed write would leave it
+    assert inventory.current_version(spark, target) == 0
+    again = inventory.load_warehouses(spark, batch, target)
+    assert [tuple(r) for r in again.collect()] == [(1, "W1", "L1")]
+    assert inventory.current_version(spark, target) == 1

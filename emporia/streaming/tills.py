@@ -63,3 +63,13 @@ def hourly_revenue_table(spark: SparkSession, table: str) -> DataFrame:
         F.max_by(F.struct("txn_count", "revenue"), F.col(BATCH)).alias("t")
     )
     return newest.select("store_id", "hour_start", F.col("t.txn_count").alias("txn_count"), F.col("t.revenue").alias("revenue"))
+
+
+def compact_hourly_revenue(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
+    """Write the keyed view as one snapshot (replacing ``snapshot``) and return it read back.
+
+    Readers of the snapshot scan one row per (store, hour) instead of every
+    update written since the stream started.
+    """
+    hourly_revenue_table(spark, table).write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)

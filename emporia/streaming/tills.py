@@ -60,7 +60,7 @@ def hourly_revenue_table(spark: SparkSession, table: str) -> DataFrame:
     """The keyed view: the newest total written for each (store, hour)."""
     updates = spark.read.parquet(table)
     newest = updates.groupBy("store_id", "hour_start").agg(
-        F.max_by(F.struct("txn_count", "revenue"), F.col(BATCH)).alias("t")
+        F.max_by(F.struct("txn_count", "revenue"), F.col(BATCH).cast("bigint")).alias("t")
     )
     return newest.select("store_id", "hour_start", F.col("t.txn_count").alias("txn_count"), F.col("t.revenue").alias("revenue"))
 

@@ -70,3 +70,11 @@ def test_inventory_job_rerun_does_not_duplicate_master_rows(spark, small_dir, sc
     assert {k: second[k].count() for k in counts} == counts
     assert second["inventory"].count() == 2 * stock_rows
     assert second["orders"].count() == orders
+
+
+def test_strict_job_fails_on_a_missing_source(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        sales.run_sales_etl_strict(spark, f"{scratch}/no-such-folder", f"{scratch}/out")

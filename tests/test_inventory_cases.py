@@ -121,3 +121,28 @@ def test_upsert_skips_an_uncommitted_snapshot(spark, scratch):
     again = inventory.load_warehouses(spark, batch, target)
     assert [tuple(r) for r in again.collect()] == [(1, "W1", "L1")]
     assert inventory.current_version(spark, target) == 1
+
+
+def test_utilization_matches_a_direct_computation(spark):
+    stock = spark.createDataFrame(
+        [
+            (1, 5, 1, 10, dt.datetime(2024, 1, 1)),
+            (2, 5, 1, 30, dt.datetime(2024, 2, 1)),
+            (3, 5, 2, 5, dt.datetime(2024, 1, 1)),
+            (4, 6, 1, None, dt.datetime(2024, 1, 1)),
+        ],
+        "inventory_id bigint, product_id bigint, warehouse_id bigint, stock_quantity bigint, updated_at timestamp_ntz",
+    )
+    lines = spark.createDataFrame(
+        [(5, 4, dt.date(2024, 1, 1)), (5, 6, dt.date(2024, 1, 10)), (7, 3, dt.date(2024, 1, 5)), (None, 9, dt.date(2024, 1, 2))],
+        "product_id bigint, quantity int, order_date date",
+    )
+    got = {r["product_id"]: r for r in inventory.inventory_utilization(stock, lines).collect()}
+    span = 10.0
+    assert got[5]["stock_on_hand"] == 35 and got[5]["units_sold"] == 10
+    assert got[5]["sell_through"] == 10 / 45
+    assert got[5]["avg_daily_units"] == 10 / span
+    assert got[5]["days_of_cover"] == 35 / (10 / span)
+    assert got[6]["stock_on_hand"] is None and got[6]["units_sold"] == 0 and got[6]["days_of_cover"] is None
+    assert got[7]["stock_on_hand"] is None and got[7]["units_sold"] == 3 and got[7]["sell_through"] == 1.0
+    assert set(got) == {5, 6, 7}

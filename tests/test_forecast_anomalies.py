@@ -68,3 +68,19 @@ def test_anomaly_flags_match_pandas(spark):
         assert got[(1, dt.date(2024, 1, i + 1))][0] == pytest.approx(v)
         assert got[(1, dt.date(2024, 1, i + 1))][1] == (abs(v) >= 3.0)
     assert got[(2, dt.date(2024, 1, 1))] == (None, False)
+
+
+def test_phone_session_figures(spark):
+    from emporia.plans.phone import phone_usage_session
+
+    # made-up people: age and daily phone hours, with a NULL age
+    people = [(15, 6.0), (18, 2.0), (19, 5.0), (30, 1.0), (30, 3.0), (None, 8.0)]
+    df = spark.createDataFrame(people, "age bigint, daily_phone_hours double")
+    figs = {(r["section"], r["key"]): r["value"] for r in phone_usage_session(df).collect()}
+    mean_hours = sum(h for _, h in people) / len(people)
+    cohort = [a for a, h in people if h > mean_hours and a is not None]
+    assert figs[("shape", "rows")] == 6 and figs[("adults", "rows")] == 3
+    assert figs[("hours_by_age", "19")] == 5.0 and figs[("hours_by_age", "30")] == 4.0
+    assert ("hours_by_age", "18") not in figs
+    assert figs[("cohort_mean_age", "age")] == pytest.approx(sum(cohort) / len(cohort))
+    assert figs[("describe_null_count", "age")] == 1

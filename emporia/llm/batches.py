@@ -12,15 +12,17 @@ Rows = list
 MakeFunction = Callable[[], Callable[..., Sequence[Rows]]]
 
 
-def append_columns(df: DataFrame, inputs: Sequence[str], outputs: dict[str, T.DataType], make: MakeFunction) -> DataFrame:
+def append_columns(df: DataFrame, inputs: Sequence[str], outputs: dict[str, T.DataType], make: MakeFunction,
+                   drop: Sequence[str] = ()) -> DataFrame:
     """``df`` with the columns ``outputs``, computed batch by batch in Python.
 
     ``make`` is called once per task and returns the function that turns the
     ``inputs`` of a batch, one list of values each, into one list of values
     per output. An existing column with the name of an output is replaced.
-    Nothing is shuffled, and a task holds one batch at a time.
+    Columns to ``drop`` are not sent back from Python. Nothing is shuffled,
+    and a task holds one batch at a time.
     """
-    kept = [c for c in df.columns if c not in outputs]
+    kept = [c for c in df.columns if c not in outputs and c not in drop]
     # Inputs travel under positions, so that an output may take the place of its own input.
     carried = df.select(*[df[c] for c in kept], *[df[c].alias(f"__input_{i}") for i, c in enumerate(inputs) if c not in kept])
     names = [c if c in kept else f"__input_{i}" for i, c in enumerate(inputs)]

@@ -173,15 +173,15 @@ def _each(method: str, name: str, vocabulary) -> Callable:
     return lambda values: [[one(v) for v in values]]
 
 
-def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the packed token ids of each whole text.
 
     ``tokenizer`` is the path of a byte-level BPE file. Ids are little-endian
     unsigned 32-bit integers. Null and empty texts have no ids, and the text
-    of an added token becomes that token.
+    of an added token becomes that token. Columns to ``drop`` are left out.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(df.sparkSession, tokenizer))
-    return append_columns(df, [text], {ids: T.BinaryType()}, partial(_each, "encode", tokenizer, vocabulary))
+    return append_columns(df, [text], {ids: T.BinaryType()}, partial(_each, "encode", tokenizer, vocabulary), drop)
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -192,7 +192,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "d
 
 def round_trip_digests(df: DataFrame, tokenizer: str) -> DataFrame:
     """Per document: number of tokens and digests of its ids and of the text decoded from them."""
-    encoded = encode(df.select("doc_id", "text"), tokenizer).drop("text")
+    encoded = encode(df.select("doc_id", "text"), tokenizer, drop=("text",))
     return decode(encoded, tokenizer).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

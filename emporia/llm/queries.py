@@ -4,22 +4,60 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from emporia.llm import bpe, simhash
+from emporia.llm import bpe, mixture, repeats, simhash, toxicity
 from emporia.sources.tables import read_table
 
+#: Target weights of the training mixture; sources of a domain and language share alike.
+MIXTURE_LEVELS = ("domain", "lang", "source")
+MIXTURE_WEIGHTS = {
+    "domain": {"crawl": 0.3, "reference": 0.4, "forum": 0.3},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+}
+
 
 def tokenizer_path() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def fold(folds: int) -> Column:
+    """The fold of a document: its id's checksum modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def source_domain() -> Column:
+    """The domain of a source: ``src0`` is the open crawl, ``src1`` to ``src9`` are reference works, others forums."""
+    number = F.regexp_extract("source", r"^src(\d+)$", 1)
+    return F.when(number == "0", "crawl").when(F.length(number) == 1, "reference").otherwise("forum")
+
+
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near duplicates."""
     return simhash.document_groups(read_table(spark, base, "documents"))
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    return repeats.kept_digests(read_table(spark, base, "documents"))
+
+
+def source_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """The documents, repeated up to four times, that fill a budget as large as the corpus at the target weights."""
+    docs = read_table(spark, base, "documents").withColumn("domain", source_domain())
+    mixed = mixture.mix(docs, MIXTURE_LEVELS, MIXTURE_WEIGHTS, share=1.0, max_epochs=4)
+    return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of the BPE ids, and of the text decoded from them, per document."""
     return bpe.round_trip_digests(read_table(spark, base, "documents"), tokenizer_path())
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document by a model that has not seen the labels of the held-out fold."""
+    docs, held_out = read_table(spark, base, "documents"), fold(4) == 2
+    model = toxicity.fit(docs, read_table(spark, base, "labels").where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, drop=("text",))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -165,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Only distinct fingerprints are compared, so exact copies add no work.
     """
     prints = written(
-        append_columns(docs, [text], {"simhash": T.LongType()}, partial(_fingerprints, shingle_words)).drop(text), "simhash")
+        append_columns(docs, [text], {"simhash": T.LongType()}, partial(_fingerprints, shingle_words), drop=[text]), "simhash")
     masks = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(m).cast("long").alias("mask")) for i, m in enumerate(block_masks(max_distance))])
     dealt = (
         prints.select(F.col("simhash").alias("print")).distinct()

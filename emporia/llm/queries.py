@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from emporia.llm import bpe, mixture, repeats, simhash, toxicity
+from emporia.llm import bpe, licenses, mixture, outliers, pages, quality, repeats, simhash, topk, toxicity
 from emporia.sources.tables import read_table
 
 #: Target weights of the training mixture; sources of a domain and language share alike.
@@ -33,16 +33,39 @@ def source_domain() -> Column:
     return F.when(number == "0", "crawl").when(F.length(number) == 1, "reference").otherwise("forum")
 
 
+def outlier_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Statistics of every document and whether it passes the base rules and fits its language and source."""
+    return outliers.apply_rules(read_table(spark, base, "documents"))
+
+
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near duplicates."""
     return simhash.document_groups(read_table(spark, base, "documents"))
 
 
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document by a model that has not seen the labels of the held-out fold."""
+    docs, held_out = read_table(spark, base, "documents"), fold(3) == 1
+    model = quality.fit(docs, read_table(spark, base, "labels").where(~held_out))
+    scored = quality.score(docs.select("doc_id", "text"), model, drop=("text",))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, base, "documents"))
+
+
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents hold."""
     return repeats.kept_digests(read_table(spark, base, "documents"))
 
 
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_texts(read_table(spark, base, "pages"))
+
+
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """The documents, repeated up to four times, that fill a budget as large as the corpus at the target weights."""
     docs = read_table(spark, base, "documents").withColumn("domain", source_domain())
@@ -50,6 +73,11 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
 
 
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return topk.top_k(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of the BPE ids, and of the text decoded from them, per document."""
     return bpe.round_trip_digests(read_table(spark, base, "documents"), tokenizer_path())

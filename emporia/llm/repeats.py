@@ -38,28 +38,37 @@ FILE_BYTES = 24
 BLOCK_BYTES = 1 << 18
 #: A mixing constant of common 64-bit hash functions.
 MIX = U(0xBF58476D1CE4E5B9)
-LETTERS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * U(2) + U(1)
+LETTERS = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=U)
+FACTORS = np.random.default_rng(8).integers(0, 1 << 63, 64, dtype=U) * U(2) + U(1)
 LAST_ID = (1 << 63) - 1
+#: Text that is packed together, and packs of a task that can lie in different buckets.
+PACK_BYTES, SPREAD = 1 << 22, 4
+SEGMENTS_AT_A_TIME = 1 << 13
 #: Text whose names one task compares.
 SLOT_TEXT_BYTES = 100_000_000
 ANSWERS = "array<struct<number int, step int, slot int, bits binary>>"
 
 
-def pair_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 64-bit name for each pair of names."""
-    names = first * U(0x9E3779B97F4A7C15) + second
-    names ^= names >> U(29)
+def mixed(names: np.ndarray) -> np.ndarray:
+    """The names with their bits spread evenly, for comparing by size and dealing out."""
+    names = names ^ (names >> U(31))
     names *= MIX
-    return names ^ (names >> U(32))
+    names ^= names >> U(29)
+    return names
+
+
+def pair_names(first: np.ndarray, second: np.ndarray, level: int) -> np.ndarray:
+    """A 64-bit name for each pair of names; every level has a factor of its own."""
+    return first * FACTORS[level] + second
 
 
 def names_of(content: np.ndarray, length: int) -> np.ndarray:
     """Names of all substrings of ``length`` bytes, by doubling."""
-    names, size = LETTERS[content], 1
+    names, size, level = LETTERS[content], 1, 0
     while size < length:
         offset = min(size, length - size)
-        names, size = pair_names(names[:len(names) - offset], names[offset:]), size + offset
-    return names
+        names, size, level = pair_names(names[:len(names) - offset], names[offset:], level), size + offset, level + 1
+    return mixed(names)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,13 +81,15 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def sorted_groups(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct names, the smallest document id that has each, and where each given name stands among them."""
-    order = np.lexsort((ids, names))
-    names, ids = names[order], ids[order]
+    if not len(names):
+        return names, ids, np.zeros(0, np.int64)
+    order = np.argsort(names)
+    names = names[order]
     fresh = np.ones(len(names), bool)
     fresh[1:] = names[1:] != names[:-1]
     where = np.empty(len(names), np.int64)
     where[order] = np.cumsum(fresh) - 1
-    return names[fresh], ids[fresh], where
+    return names[fresh], np.minimum.reduceat(ids[order], np.flatnonzero(fresh)), where
 
 
 class Batch:
@@ -89,8 +100,8 @@ class Batch:
         self.content = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         self.ids = ids
-        #: Of each segment: document, first window (as a position in the content), number of windows, file name, own name.
-        parts = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, U),) * 2]
+        #: Of each segment: document, first window (as a position in the content), number of windows, smallest name.
+        parts = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, U),)]
         first = 0
         while first < len(texts):
             start = int(self.ends[first - 1]) if first else 0
@@ -98,26 +109,41 @@ class Batch:
             if self.ends[last - 1] - start >= min_bytes:
                 parts.append(self._segments(first, last, start))
             first = last
-        self.doc, self.start, self.windows, self.file, self.name = (np.concatenate(x) for x in zip(*parts, strict=True))
+        self.doc, self.start, self.windows, self.file = (np.concatenate(x) for x in zip(*parts, strict=True))
 
     def _segments(self, first: int, last: int, start: int) -> tuple[np.ndarray, ...]:
         """Segments of the documents from ``first`` to before ``last``, whose text begins at ``start``."""
         content, ends = self.content[start:self.ends[last - 1]], self.ends[first:last] - start
-        names = names_of(content, self.min_bytes)
         files = sliding_minimum(names_of(content, FILE_BYTES), self.min_bytes - FILE_BYTES + 1)
-        fresh = np.ones(len(names), bool)
+        fresh = np.ones(len(files), bool)
         fresh[1:] = files[1:] != files[:-1]
         # Windows that begin near the end of a document reach into the next one; they get segments of their own.
         breaks = np.concatenate([ends, ends - self.min_bytes + 1])
-        fresh[breaks[(breaks >= 0) & (breaks < len(names))]] = True
+        fresh[breaks[(breaks >= 0) & (breaks < len(files))]] = True
         at = np.flatnonzero(fresh)
-        windows = np.diff(np.append(at, len(names)))
-        place = (np.arange(len(names)) - np.repeat(at, windows)).astype(U)
-        whole = np.add.reduceat(pair_names(names, place), at)
+        windows = np.diff(np.append(at, len(files)))
         doc = np.searchsorted(ends, at, "right")
         inside = at + self.min_bytes <= ends[doc]
-        files, whole = files[at], pair_names(whole, windows.astype(U))
-        return (doc + first)[inside], (at + start)[inside], windows[inside], files[inside], pair_names(files, whole)[inside]
+        at, windows, doc = at[inside], windows[inside], doc[inside]
+        # The first and last window must cover a segment, so long ones are cut.
+        parts = -(-windows // self.min_bytes)
+        place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        at, doc = np.repeat(at, parts) + place * self.min_bytes, np.repeat(doc, parts)
+        windows = np.minimum(np.repeat(windows, parts) - place * self.min_bytes, self.min_bytes)
+        return doc + first, at + start, windows, files[at]
+
+    def segment_names(self, chosen: np.ndarray) -> np.ndarray:
+        """Names of the chosen segments: of their first and last window, and of their length."""
+        if not len(chosen):
+            return np.zeros(0, U)
+        starts, ends = self.start[chosen], self.start[chosen] + self.windows[chosen] - 1
+        names = np.empty(len(chosen), U)
+        blocks = np.flatnonzero(np.append(True, np.diff(starts // BLOCK_BYTES) > 0))
+        for a, b in zip(blocks.tolist(), [*blocks[1:].tolist(), len(chosen)], strict=True):
+            low, high = int(starts[a]), int(ends[b - 1]) + self.min_bytes
+            windows = names_of(self.content[low:high], self.min_bytes)
+            names[a:b] = pair_names(windows[starts[a:b] - low], windows[ends[a:b] - low], -1)
+        return mixed(pair_names(names, self.windows[chosen].astype(U), -2))
 
     def window_positions(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position and document of every window of the chosen segments."""
@@ -127,13 +153,16 @@ class Batch:
 
     def window_names(self, chosen: np.ndarray) -> np.ndarray:
         """Full-length names of the windows of the chosen segments."""
-        if not chosen.any():
-            return np.zeros(0, U)
-        sizes = self.windows[chosen] + self.min_bytes - 1
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        inside = place < np.repeat(self.windows[chosen], sizes)
-        content = self.content[np.repeat(self.start[chosen], sizes) + place]
-        return names_of(content, self.min_bytes)[inside[:len(content) - self.min_bytes + 1]]
+        starts, windows = self.start[chosen], self.windows[chosen]
+        names = [np.zeros(0, U)]
+        for a in range(0, len(starts), SEGMENTS_AT_A_TIME):
+            start, count = starts[a:a + SEGMENTS_AT_A_TIME], windows[a:a + SEGMENTS_AT_A_TIME]
+            sizes = count + self.min_bytes - 1
+            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            inside = place < np.repeat(count, sizes)
+            content = self.content[np.repeat(start, sizes) + place]
+            names.append(names_of(content, self.min_bytes)[inside[:len(content) - self.min_bytes + 1]])
+        return np.concatenate(names)
 
     def advance(self, answers: dict[int, dict[int, bytes]]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray] | np.ndarray:
         """The next question, as step, slots, names and ids; after three answers the removed bytes."""
@@ -145,7 +174,7 @@ class Batch:
         shared[where[self.ids[self.doc] > ids[where]]] = True
         alive = np.flatnonzero(shared[where])
 
-        names, ids, where = sorted_groups(self.name[alive], self.ids[self.doc[alive]])
+        names, ids, where = sorted_groups(self.segment_names(alive), self.ids[self.doc[alive]])
         slots, order = self._deal(names, ids)
         if 2 not in answers:
             return 2, slots, names[order], ids[order]
@@ -182,23 +211,28 @@ class Batch:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of documents as one compressed value, under a number for the task and one for the batch."""
-    part = TaskContext.get().partitionId()
+    """Documents in compressed packs, each with its number in the task and one for its bucket."""
+    task, number = TaskContext.get().partitionId(), 0
     options = pa.ipc.IpcWriteOptions(compression="zstd")
-    for number, batch in enumerate(batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
-        size = pc.sum(pc.binary_length(batch.column("__text"))).as_py() or 0
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([size], pa.int64()),
-             pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["part", "number", "bytes", "rows"])
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("__text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while first < len(ends):
+            before = int(ends[first - 1]) if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + PACK_BYTES, "right")))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch.slice(first, last - first))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([task * SPREAD + number % SPREAD], pa.int32()), pa.array([number], pa.int32()), pa.array([int(ends[last - 1]) - before]),
+                 pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["part", "number", "bytes", "rows"])
+            first, number = last, number + 1
 
 
 def _opened(batches: Iterator[pa.RecordBatch], min_bytes: int, slots: int) -> Iterator[tuple]:
     """Each packed batch with its documents, its windows and the answers that it has got."""
     for packed in batches:
-        for row in packed.to_pylist():
+        for row in (r for i in range(packed.num_rows) for r in packed.slice(i, 1).to_pylist()):
             docs = pa.ipc.open_stream(row["rows"]).read_next_batch()
             order = pc.array_sort_indices(docs.column("__id"))
             docs = docs.take(order)

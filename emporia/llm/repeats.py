@@ -205,7 +205,8 @@ class Batch:
         """One truth value per name, from the bits that each slot returned."""
         values = np.zeros(len(order), bool)
         found, starts = np.unique(slots, return_index=True)
-        for slot, a, b in zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(slots)], strict=True):
+        ends = np.append(starts[1:], len(slots))[:len(found)]
+        for slot, a, b in zip(found.tolist(), starts.tolist(), ends.tolist(), strict=True):
             values[order[a:b]] = np.unpackbits(np.frombuffer(bits[slot], np.uint8), count=b - a).astype(bool)
         return values
 

@@ -35,7 +35,7 @@ def assign_consecutive_keys(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)).alias("_pos"),
-    )
+    ).checkpoint()  # range bounds come from a sample, so a second evaluation could cut elsewhere
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")

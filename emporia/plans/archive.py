@@ -160,7 +160,9 @@ def archive_files(manifest: DataFrame, root: str, dest: str, run_date: dt.date)
         archive_path(F.col("file_name"), F.lit(run_date)).alias("blob_path"),
         (F.col("path") == F.col("winner")).alias("chosen"),
     )
-    return plan.repartition("path").mapInPandas(_copier(root, dest), RESULT_SCHEMA)
+    # With an explicit count, adaptive execution does not merge the small manifest into one task.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return plan.repartition(tasks, "path").mapInPandas(_copier(root, dest), RESULT_SCHEMA)
 
 
 def archive_summary(results: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ from emporia.operators.keys import assign_consecutive_keys
 from emporia.operators.rows import one_row_per_key
 from emporia.plans.sales import clean_sales
 from emporia.session import new_run_dir
-from emporia.sources.files import is_committed, partition_values
 from emporia.sources.tables import ROW_ORDER, drop_row_order, read_table
 
 VERSION = "version"
+# Suffix of the dataset that lists the committed snapshots of a table.
+COMMITS = "_commits"
 BATCH = "batch_id"
 PENDING = "PENDING"
 
@@ -59,16 +60,28 @@ def _order_of(df: DataFrame) -> Column:
 
 
 def current_version(spark: SparkSession, target: str) -> int | None:
-    """Newest committed snapshot number of a versioned table, or ``None`` if there is none.
+    """Newest committed snapshot number of a versioned table, or ``None`` if there is no table.
 
-    Found by listing the ``version=<n>`` folder names (metadata only); a folder
-    that a failed write left without its commit marker is skipped.
+    Each finished upsert adds its number to the table's commit record, which
+    Spark writes and reads, so any store that holds the table will do. A
+    snapshot that a failed write left behind is not in the record. A table
+    without a record raises an error, so it is never taken for a new one.
     """
-    versions = sorted((int(v) for v in partition_values(target, VERSION) if v.isdigit()), reverse=True)
-    for v in versions:
-        if is_committed(f"{target}/{VERSION}={v}"):
-            return v
-    return None
+    commits = _read_existing(spark, f"{target}{COMMITS}")
+    newest = None if commits is None else commits.agg(F.max(VERSION)).first()[0]
+    if newest is None and _read_existing(spark, target) is not None:
+        raise ValueError(f"{target} holds snapshots, but {target}{COMMITS} names none of them as committed")
+    return newest
+
+
+def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or ``None`` if there is none or it has no files."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_versioned(spark: SparkSession, target: str) -> DataFrame | None:
@@ -101,6 +114,7 @@ def upsert(
         old = spark.read.parquet(target).where(F.col(VERSION) == v).drop(VERSION).select(*columns)
         merged, nxt = old.join(latest.select(*keys), keys, "left_anti").unionByName(latest), v + 1
     merged.write.mode("overwrite").parquet(f"{target}/{VERSION}={nxt}")
+    spark.range(1).select(F.lit(nxt).alias(VERSION)).write.mode("append").parquet(f"{target}{COMMITS}")
     return spark.read.parquet(target).where(F.col(VERSION) == nxt).drop(VERSION)
 
 
@@ -117,7 +131,15 @@ def split_required(batch: DataFrame, required: list[str]) -> tuple[DataFrame, Da
     return batch.filter(ok), batch.filter(~ok)
 
 
+def _content_id(rows: DataFrame) -> str:
+    """A name for a set of rows that depends only on what they hold."""
+    rows = drop_row_order(rows)
+    count, digest = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+    return f"{count}_{digest or 0}"
+
+
 def _write_rejects(rejects: DataFrame, target: str, batch_id: str) -> None:
+    """Keep the rejects of a batch beside those of others; only a batch with the same id replaces them."""
     rejects.write.mode("overwrite").parquet(f"{target}_rejects/{BATCH}={batch_id}")
 
 
@@ -125,17 +147,17 @@ def _write_rejects(rejects: DataFrame, target: str, batch_id: str) -> None:
 
 
 def load_suppliers(
-    spark: SparkSession, batch: DataFrame, target: str, now: dt.datetime | None = None, batch_id: str = "0"
+    spark: SparkSession, batch: DataFrame, target: str, now: dt.datetime | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Suppliers need a name; a missing ``created_at`` takes the load time."""
     rows = batch.withColumn("created_at", F.coalesce(F.col("created_at").cast("timestamp_ntz"), _now_ntz(now)))
     ok, bad = split_required(rows, ["supplier_name"])
-    _write_rejects(drop_row_order(bad), target, batch_id)
+    _write_rejects(drop_row_order(bad), target, batch_id or _content_id(split_required(batch, ["supplier_name"])[1]))
     return upsert(spark, ok, target, ["supplier_id"], SUPPLIER_COLUMNS)
 
 
 def load_products(
-    spark: SparkSession, batch: DataFrame, target: str, now: dt.datetime | None = None, batch_id: str = "0"
+    spark: SparkSession, batch: DataFrame, target: str, now: dt.datetime | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Products need a name and a price; the later listing of an id replaces the earlier one.
 
@@ -143,7 +165,7 @@ def load_products(
     """
     rows = batch.withColumn("created_at", F.coalesce(F.col("created_at").cast("timestamp_ntz"), _now_ntz(now)))
     ok, bad = split_required(rows, ["product_name", "unit_price"])
-    _write_rejects(drop_row_order(bad), target, batch_id)
+    _write_rejects(drop_row_order(bad), target, batch_id or _content_id(split_required(batch, ["product_name", "unit_price"])[1]))
     return upsert(spark, ok, target, ["product_id"], PRODUCT_COLUMNS + ["brand"])
 
 

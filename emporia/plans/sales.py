@@ -51,6 +51,7 @@ from emporia.functions.money import (
 )
 from emporia.functions.parsing import (
     MONEY_DECIMAL,
+    PRICE_DECIMAL,
     double_from_text,
     int_from_text,
     iso_date,
@@ -59,7 +60,7 @@ from emporia.functions.parsing import (
 from emporia.functions.text import clean_person_name, strip_whitespace
 from emporia.operators.rows import dedup_rows, one_row_per_key
 from emporia.session import new_run_dir
-from emporia.sources.csv import apply_text_schema, write_csv
+from emporia.sources.csv import apply_text_schema, csv_reader, write_csv
 from emporia.sources.parquet import write_parquet
 from emporia.sources.tables import ROW_ORDER, read_table, table_path
 
@@ -221,8 +222,8 @@ def strict_line_amounts(clean: DataFrame) -> DataFrame:
     and discounts are converted to decimals first, so the arithmetic is
     exact; discount is a percentage.
     """
-    price = F.col("price").cast(MONEY_DECIMAL)
-    discount = F.col("discount").cast(MONEY_DECIMAL)
+    price = F.col("price").try_cast(PRICE_DECIMAL)
+    discount = F.col("discount").try_cast(MONEY_DECIMAL)
     gross = F.round(F.col("quantity").cast("decimal(10,0)") * price, _CENT)
     return (
         clean.withColumn("gross_sales", gross)
@@ -782,8 +783,5 @@ def sales_etl_repair(spark: SparkSession, base: str) -> DataFrame:
     if paths is None:
         return enriched_repair(spark, base)
     return (
-        spark.read.schema(REPAIR_FINAL_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .csv(paths["final_sales_data"])
+        csv_reader(spark, multi_line=True).schema(REPAIR_FINAL_SCHEMA).csv(paths["final_sales_data"])
     )

@@ -16,7 +16,7 @@ Two readers cover the two ways landed CSV is treated:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -102,17 +102,24 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 _NO_NULL_MARKER = "\u0000"
 
 
-def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
+    """Reader for headed CSV that keeps empty text apart from NULL.
+
+    With ``multi_line`` quoted cells may hold line breaks; each file is then
+    read by one task.
+    """
     return (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("nullValue", _NO_NULL_MARKER)
-        .option("inferSchema", False)
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
-        .csv(path)
+        .option("multiLine", multi_line)
     )
 
 
+def _read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    return csv_reader(spark, multi_line).option("inferSchema", False).csv(path)
+
+
 def infer_text_types(df: DataFrame) -> dict[str, DataType]:
     """Type per text column from all of its non-empty cells, in one aggregate pass."""
     checks = []
@@ -139,15 +146,18 @@ def infer_text_types(df: DataFrame) -> dict[str, DataType]:
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, missing_ok: bool = True, lower_case_headers: bool = True
+    spark: SparkSession, path: str, missing_ok: bool = True, lower_case_headers: bool = True, multi_line: bool = False
 ) -> DataFrame:
     """Headed CSV with a type inferred per column from all cells; empty cells are NULL.
 
+    Every file under ``path`` is read, whatever its suffix. Set ``multi_line``
+    if quoted cells hold line breaks.
+
     A missing path returns an empty table (no rows, no columns) when
     ``missing_ok`` is set; any other read error is raised.
     """
     try:
-        raw = _read_text_csv(spark, path)
+        raw = _read_text_csv(spark, path, multi_line)
     except AnalysisException as exc:
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], StructType([]))
@@ -173,15 +183,17 @@ def write_csv(df: DataFrame, path: str, empty_text_as_null: bool = False) -> Non
 
     NULL is written as an empty cell. Empty text is written as ``""`` so it
     reads back as empty text, or as an empty cell too with ``empty_text_as_null``.
+    White space at the edges of text is kept.
     """
     writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "")
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if empty_text_as_null:
         writer = writer.option("emptyValue", "")
     writer.csv(path)
 
 
 def scan_csv_columns(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Only ``columns`` of every headed ``.csv`` file in ``folder``, as text.
+    """Only ``columns`` of every headed CSV file in ``folder``, as text.
 
     Spark's CSV reader prunes unselected columns while parsing, so a few
     columns of a wide file cost little more than reading its bytes.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyarrow import fs as pafs
 
 
@@ -13,23 +11,6 @@ def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
         uri = "/" + uri[len("file:"):].lstrip("/")
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri.rstrip("/") or "/"
+    if uri.startswith(("s3a://", "s3n://")):  # Spark's names for the scheme
+        uri = "s3://" + uri.split("://", 1)[1]
     return pafs.FileSystem.from_uri(uri)
-
-
-def partition_values(uri: str, column: str) -> list[str]:
-    """Values of the ``column=<value>`` folders directly under ``uri`` (empty if it does not exist)."""
-    fs, path = filesystem(uri)
-    if fs.get_file_info(path).type == pafs.FileType.NotFound:
-        return []
-    prefix = f"{column}="
-    return [
-        posixpath.basename(i.path)[len(prefix):]
-        for i in fs.get_file_info(pafs.FileSelector(path))
-        if i.type == pafs.FileType.Directory and posixpath.basename(i.path).startswith(prefix)
-    ]
-
-
-def is_committed(uri: str) -> bool:
-    """Whether a dataset folder was committed by a finished Spark write (its ``_SUCCESS`` marker exists)."""
-    fs, path = filesystem(uri)
-    return fs.get_file_info(f"{path}/_SUCCESS").type == pafs.FileType.File

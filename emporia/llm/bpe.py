@@ -29,7 +29,7 @@ SPACE_RUN = regex.compile(r" \s")
 PUNCTUATION = frozenset(".,;:!?|")
 NEVER = 1 << 40
 #: Encoded words, and tested pairs of tokens, that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 
 
 def byte_letters() -> dict[str, int]:

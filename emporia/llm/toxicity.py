@@ -37,7 +37,7 @@ SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 #: 0 stands for everything that is no letter from a to z.
 ALPHABET = 27
 CLASSES = bytes(c - 96 if 97 <= c <= 122 else 0 for c in range(256))
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 PREFIXES = (4, 5, 6)
 #: Cost of reading a repeated letter once, and of reading a character as another letter.
 DROP_REPEAT, REPLACE = 1.0, 0.5

@@ -21,14 +21,14 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.money import exact_mean
 from emporia.operators.keys import assign_consecutive_keys
 from emporia.operators.rows import one_row_per_key
 from emporia.plans.sales import clean_sales
-from emporia.session import new_run_dir
+from emporia.session import materialized, new_run_dir
 from emporia.sources.tables import ROW_ORDER, drop_row_order, read_table
 
 VERSION = "version"
@@ -113,9 +113,14 @@ def upsert(
     else:
         old = spark.read.parquet(target).where(F.col(VERSION) == v).drop(VERSION).select(*columns)
         merged, nxt = old.join(latest.select(*keys), keys, "left_anti").unionByName(latest), v + 1
-    merged.write.mode("overwrite").parquet(f"{target}/{VERSION}={nxt}")
-    spark.range(1).select(F.lit(nxt).alias(VERSION)).write.mode("append").parquet(f"{target}{COMMITS}")
-    return spark.read.parquet(target).where(F.col(VERSION) == nxt).drop(VERSION)
+    return _commit_snapshot(spark, merged, target, nxt)
+
+
+def _commit_snapshot(spark: SparkSession, rows: DataFrame, target: str, version: int) -> DataFrame:
+    """Write ``rows`` as snapshot ``version``, then name it in the commit record; returns the snapshot."""
+    rows.write.mode("overwrite").parquet(f"{target}/{VERSION}={version}")
+    spark.range(1).select(F.lit(version).alias(VERSION)).write.mode("append").parquet(f"{target}{COMMITS}")
+    return spark.read.parquet(target).where(F.col(VERSION) == version).drop(VERSION)
 
 
 def append(batch: DataFrame, target: str) -> None:
@@ -169,6 +174,38 @@ def load_products(
     return upsert(spark, ok, target, ["product_id"], PRODUCT_COLUMNS + ["brand"])
 
 
+def apply_product_changes(spark: SparkSession, changes: DataFrame, target: str, batch_id: str) -> DataFrame:
+    """Apply updates and deletes to the product table at ``target``; returns the new snapshot.
+
+    ``changes`` has ``sequence``, ``product_id``, ``action`` ('update' or
+    'delete') and ``unit_price``, and takes effect in order of ``sequence``:
+    a product takes the price of its last update, and a delete removes it.
+    Changes of products that the table does not hold at that point, updates
+    without a price and unknown actions go to ``<table>_change_rejects``
+    under ``batch_id``. Prices are amounts, so a batch that is applied again
+    leaves the table as it is, and the rejects of its first run stay.
+    """
+    version = current_version(spark, target)
+    if version is None:
+        raise ValueError(f"there is no product table at {target}")
+    table = spark.read.parquet(target).where(F.col(VERSION) == version).drop(VERSION)
+    deletes, updates = F.col("action") == "delete", (F.col("action") == "update") & F.col("unit_price").isNotNull()
+    valid = F.coalesce(deletes | updates, F.lit(False))
+    net = changes.where(valid).groupBy("product_id").agg(
+        F.min(F.when(deletes, F.col("sequence"))).alias("deleted_at"),
+        F.max_by("unit_price", F.when(updates, F.col("sequence"))).alias("new_price"),
+    )
+    rejects = f"{target}_change_rejects/{BATCH}={batch_id}"
+    if _read_existing(spark, rejects) is None:
+        held = net.join(table.select("product_id"), "product_id", "left_semi").select("product_id", "deleted_at", F.lit(True).alias("held"))
+        late = F.col("sequence") > F.col("deleted_at")
+        applied = valid & F.coalesce("held", F.lit(False)) & ~F.coalesce(late, F.lit(False))
+        changes.join(held, "product_id", "left").where(~applied).select(*changes.columns).write.mode("overwrite").parquet(rejects)
+    changed = table.join(net, "product_id", "left").where(F.col("deleted_at").isNull())
+    changed = changed.withColumn("unit_price", F.coalesce("new_price", "unit_price")).select(*table.columns)
+    return _commit_snapshot(spark, changed, target, version + 1)
+
+
 def load_warehouses(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Warehouses have no required field."""
     return upsert(spark, batch, target, ["warehouse_id"], WAREHOUSE_COLUMNS)
@@ -336,6 +373,56 @@ def current_stock(stock: DataFrame) -> DataFrame:
     )
 
 
+def stock_changes(stock: DataFrame) -> DataFrame:
+    """Stock records as changes of a product's total stock: ``product_id``, ``at`` and ``change``.
+
+    Each record replaces the one before it in the same warehouse. Records are
+    ordered within a day only; the stock at the start of a day comes from the
+    last record of each earlier day, so a busy shelf is spread over tasks.
+    """
+    shelf = ["product_id", "warehouse_id"]
+    rows = stock.select(
+        *shelf, F.to_date("updated_at").alias("day"), F.col("updated_at").alias("at"), "inventory_id",
+        F.coalesce("stock_quantity", F.lit(0)).alias("level"),
+    )
+    days = rows.groupBy(*shelf, "day").agg(F.max_by("level", F.struct("at", "inventory_id")).alias("closing"))
+    days = days.select(
+        *[F.col(c).alias(f"_{c}") for c in [*shelf, "day"]],
+        F.lag("closing", 1, 0).over(Window.partitionBy(*shelf).orderBy("day")).alias("opening"),
+    )
+    same = [rows[c].eqNullSafe(days[f"_{c}"]) for c in [*shelf, "day"]]
+    before = F.lag("level").over(Window.partitionBy(*shelf, "day").orderBy("at", "inventory_id"))
+    return rows.join(days, same).select("product_id", "at", (F.col("level") - F.coalesce(before, F.col("opening"))).alias("change"))
+
+
+def check_stock_at_request(requests: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per request and product, the quantity asked for and the stock on record at that moment.
+
+    Stock is the sum over warehouses of each one's latest record up to the
+    request (NULL counts as 0). Requests and stock changes are merged into
+    one timeline per product, and the stock is the running total of the
+    changes: no request is paired with all records of its product. Timelines
+    are cut into days, each starting from the total of the days before.
+    """
+    items = requests.select("request_id", F.col("requested_at").alias("at"), F.explode("items").alias("item"))
+    asked = (
+        items.where(F.col("item.product_id").isNotNull() & (F.col("item.quantity") > 0))
+        .groupBy("request_id", F.col("item.product_id").alias("product_id"))
+        .agg(F.sum("item.quantity").alias("requested_quantity"), F.any_value("at").alias("at"))
+    )
+    timeline = stock_changes(stock).unionByName(asked, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    timeline = materialized(timeline.where(F.col("product_id").isNotNull()), "stock_timeline")
+    days = timeline.groupBy("product_id", "day").agg(F.coalesce(F.sum("change"), F.lit(0)).alias("change"))
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("product_id", "day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("opening"))
+    # The frame ends with the last change at the very moment of the request.
+    so_far = F.coalesce(F.sum("change").over(Window.partitionBy("product_id", "day").orderBy("at")), F.lit(0))
+    known = timeline.withColumn("so_far", so_far).where(F.col("request_id").isNotNull()).join(days, ["product_id", "day"])
+    return known.select(
+        "request_id", "product_id", "requested_quantity", (F.col("opening") + F.col("so_far")).alias("stock_at_request")
+    ).withColumn("in_stock", F.col("stock_at_request") >= F.col("requested_quantity"))
+
+
 def supplier_catalog_coverage(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Per supplier id of the product table (NULL its own row): products listed, products with a
     category, their exact mean unit price, and the supplier's name when the supplier table knows it.
@@ -546,3 +633,7 @@ def inventory_utilization_report(spark: SparkSession, base: str) -> DataFrame:
     return inventory_utilization(
         read_table(spark, base, "stock_levels"), clean_sales(read_table(spark, base, "retail_lines"), "strict")
     )
+
+
+def order_stock_check(spark: SparkSession, base: str) -> DataFrame:
+    return check_stock_at_request(read_table(spark, base, "order_requests"), read_table(spark, base, "stock_levels"))

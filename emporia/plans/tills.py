@@ -128,6 +128,38 @@ def region_sales_share(txns: DataFrame, stores: DataFrame) -> DataFrame:
     return per.select("region", "regional_total", F.try_divide(F.col("regional_total"), total).alias("share"))
 
 
+CUBE_COLUMNS = ["region", "category", "month"]
+
+
+def sales_cube(txns: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Transactions, units and revenue for every subset of region, category and month.
+
+    Resent copies of a transaction count once. ``grouped_by`` names the
+    columns of the subset, or is 'total', which tells a subtotal from the
+    group of sales without a region or category. Sales are summed per store,
+    product and month first, so only these sums are joined and expanded into
+    the eight subsets.
+    """
+    once = txns.dropDuplicates(["transaction_id"])
+    sums = once.groupBy("store_id", "product_id", F.trunc(F.to_date("txn_ts"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
+    )
+    named = sums.join(stores.select("store_id", "region"), "store_id", "left").join(
+        products.select("product_id", "category"), "product_id", "left"
+    )
+    subset = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
+    cube = named.cube(*CUBE_COLUMNS).agg(
+        subset.alias("subset"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    grouped_by = F.when(F.col("subset") == "", "total").otherwise(F.col("subset"))
+    return cube.select(grouped_by.alias("grouped_by"), *CUBE_COLUMNS, "transactions", "units", "revenue")
+
+
 LATE_AFTER_MINUTES = 60
 
 
@@ -203,6 +235,10 @@ def late_till_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return late_arrivals(_txns(spark, base))
 
 
+def till_sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    return sales_cube(_txns(spark, base), read_table(spark, base, "stores"), loaded_products(spark, base))
+
+
 def txn_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
     """Write the transactions by date into a new folder and return the dataset read back."""
     path = new_run_dir(spark, "txn_by_date")

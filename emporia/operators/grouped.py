@@ -5,7 +5,9 @@ regions or brands) runs in as many tasks as there are values, and one value
 holding a third of the rows becomes one huge task. These operators compute
 the group value with a grouped aggregate instead (partial aggregation
 map-side, tiny result) and join it back on the group key. For ranks, only the
-distinct values are ranked, and the ranks are joined back.
+distinct values are ranked, and the ranks are joined back. The grouped result
+is written before the join: Spark then knows its true size, and a small one is
+broadcast instead of shuffling every row by a key with few values.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.money import exact_mean
+from emporia.session import materialized
 
 
 def _null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,7 +35,7 @@ def _null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: s
 
 def with_group_value(df: DataFrame, by: Sequence[str], value: Column, alias: str) -> DataFrame:
     """Add ``alias`` = aggregate ``value`` over the rows sharing ``by`` (NULL keys form a group)."""
-    groups = df.groupBy(*by).agg(value.alias(alias))
+    groups = materialized(df.groupBy(*by).agg(value.alias(alias)), "group_values")
     return _null_safe_join(df, groups, by)
 
 
@@ -57,7 +60,7 @@ def with_dense_rank_desc(df: DataFrame, value: str, by: Sequence[str], alias: st
     """
     values = df.select(*by, value).where(F.col(value).isNotNull()).dropDuplicates()
     w = Window.partitionBy(*by).orderBy(F.col(value).desc())
-    ranked = values.withColumn(alias, F.dense_rank().over(w))
+    ranked = materialized(values.withColumn(alias, F.dense_rank().over(w)), "ranks")
     return _null_safe_join(df, ranked, list(by) + [value])
 
 

@@ -87,10 +87,9 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: double_from_text(F.col(c).cast("string")) for c in columns})
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], broadcast: bool = True) -> DataFrame:
-    """Left join to a small lookup table of fixed size (broadcast by default)."""
-    right = F.broadcast(lookup) if broadcast else lookup
-    return df.join(right, on, "left")
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Left join to a lookup table; Spark broadcasts it if it is small."""
+    return df.join(lookup, on, "left")
 
 
 def group_sum(df: DataFrame, key: str | Sequence[str], value: str, alias: str) -> DataFrame:

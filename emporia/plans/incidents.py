@@ -8,11 +8,12 @@ Scale notes: there are only a handful of states and regions, so a window
 partitioned by state would run in a handful of tasks. Means per state or
 region are grouped aggregates joined back; ranks are computed over the
 distinct (state, duration) or (region, severity) values only and joined back.
-The state lookup is a fixed reference table and is broadcast.
+The state lookup is small, so Spark broadcasts it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,12 @@ from emporia.functions.money import exact_mean
 from emporia.functions.parsing import iso_timestamp, minutes_between
 from emporia.operators.grouped import with_dense_rank_desc, with_group_mean
 from emporia.session import new_run_dir
+from emporia.sources.csv import scan_csv_columns
 from emporia.sources.parquet import write_parquet_zstd
 from emporia.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # States kept by the incident duration job.
 DURATION_STATES = ("CA", "TX", "FL", "NY")
 
@@ -59,9 +63,7 @@ def incident_durations(
     kept = kept.where(F.col("duration_mins") > 0)
     kept = with_group_mean(kept, "temperature_f", ["state"], "state_avg_temp")
     kept = with_dense_rank_desc(kept, "duration_mins", ["state"], "severity_rank_in_state")
-    names = F.broadcast(
-        state_lookup.select(F.col("state_abbr").alias("state"), "state_full_name")
-    )
+    names = state_lookup.select(F.col("state_abbr").alias("state"), "state_full_name")
     return kept.join(names, "state", "left").select(
         *INCIDENT_COLUMNS, "duration_mins", "state_avg_temp",
         F.col("severity_rank_in_state").cast("int").alias("severity_rank_in_state"), "state_full_name",
@@ -77,7 +79,7 @@ def regional_incidents(incidents: DataFrame, regions: DataFrame) -> DataFrame:
         "incident_id", "severity", "start_time", F.col("state").alias("state_abbr"), "temperature_f", "city",
         "visibility_mi",
     )
-    lookup = F.broadcast(regions.select("state_abbr", "region", "infrastructure_score"))
+    lookup = regions.select("state_abbr", "region", "infrastructure_score")
     rows = rows.join(lookup, "state_abbr", "left").where(F.col("region").isNotNull())
     rows = with_group_mean(rows, "temperature_f", ["region"], "regional_avg_temp")
     rows = with_dense_rank_desc(rows, "severity", ["region"], "region_severity_rank")
@@ -96,14 +98,34 @@ def duration_rank(incidents: DataFrame) -> DataFrame:
 
 def state_lookup(incidents: DataFrame, regions: DataFrame) -> DataFrame:
     """Every incident with full state name, region and infrastructure score (NULL for unmapped states)."""
-    lookup = F.broadcast(
-        regions.select(F.col("state_abbr").alias("state"), "state_full_name", "region", "infrastructure_score")
-    )
+    lookup = regions.select(F.col("state_abbr").alias("state"), "state_full_name", "region", "infrastructure_score")
     return incidents.select("incident_id", "state", "severity").join(lookup, "state", "left").select(
         "incident_id", "state", "severity", "state_full_name", "region", "infrastructure_score"
     )
 
 
+# Columns of the wide incident files that the scan keeps, with their names and types.
+CSV_SCAN = {
+    "ID": ("incident_id", "string"),
+    "Severity": ("severity", "int"),
+    "Start_Time": ("start_time", "string"),
+    "State": ("state", "string"),
+    "Temperature(F)": ("temperature_f", "double"),
+    "City": ("city", "string"),
+    "Visibility(mi)": ("visibility_mi", "double"),
+}
+
+
+def scan_incident_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A few columns of all headed incident CSV files in ``folder``, plain or gzip-compressed.
+
+    Only these columns are parsed. Text stays as it is, unquoted empty cells
+    are NULL, and numbers that do not parse are NULL.
+    """
+    rows = scan_csv_columns(spark, folder, list(CSV_SCAN))
+    return rows.select(*[F.col(f"`{c}`").try_cast(t).alias(name) for c, (name, t) in CSV_SCAN.items()])
+
+
 def column_scan(incidents: DataFrame) -> DataFrame:
     """Only the identifying columns; the Parquet scan reads just these."""
     return incidents.select("incident_id", "start_time", "state", "severity")
@@ -119,7 +141,8 @@ def run_incident_durations(spark: SparkSession, base: str, dst: str) -> tuple[st
 
 
 def incident_durations_report(spark: SparkSession, base: str) -> DataFrame:
-    path, _ = run_incident_durations(spark, base, new_run_dir(spark, "incident_durations"))
+    path, rows = run_incident_durations(spark, base, new_run_dir(spark, "incident_durations"))
+    log.info("incident durations: %d rows written", rows)
     return spark.read.parquet(path)
 
 

@@ -84,3 +84,15 @@ SELECT g.supplier_id, s.supplier_name, s.supplier_name IS NOT NULL AS known_supp
   g.avg_unit_price
 FROM g LEFT JOIN s ON g.supplier_id = s.supplier_id
 """
+
+ORDER_STOCK_CHECK = """
+WITH i AS (SELECT request_id, requested_at, unnest(items) AS item FROM order_requests),
+a AS (SELECT request_id, requested_at, item.product_id AS product_id, sum(item.quantity)::BIGINT AS requested_quantity
+  FROM i WHERE item.product_id IS NOT NULL AND item.quantity > 0 GROUP BY ALL),
+l AS (SELECT request_id, product_id, warehouse_id, coalesce(stock_quantity, 0) AS q,
+    row_number() OVER (PARTITION BY request_id, product_id, warehouse_id ORDER BY updated_at DESC, inventory_id DESC) AS k
+  FROM a JOIN stock_levels USING (product_id) WHERE updated_at <= requested_at),
+s AS (SELECT request_id, product_id, sum(q)::BIGINT AS q FROM l WHERE k = 1 GROUP BY ALL)
+SELECT request_id, product_id, requested_quantity, coalesce(q, 0) AS stock_at_request, coalesce(q, 0) >= requested_quantity AS in_stock
+FROM a LEFT JOIN s USING (request_id, product_id)
+"""

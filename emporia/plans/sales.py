@@ -59,8 +59,8 @@ from emporia.functions.parsing import (
 )
 from emporia.functions.text import clean_person_name, strip_whitespace
 from emporia.operators.rows import dedup_rows, one_row_per_key
-from emporia.session import new_run_dir
-from emporia.sources.csv import apply_text_schema, csv_reader, write_csv
+from emporia.session import materialized, new_run_dir
+from emporia.sources.csv import apply_text_schema, csv_reader, read_csv_by_name, read_csv_typed, write_csv
 from emporia.sources.parquet import write_parquet
 from emporia.sources.tables import ROW_ORDER, read_table, table_path
 
@@ -157,39 +157,28 @@ def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
     if profile == STRICT:
         return clean_distinct_strict(distinct_sales(raw))
     if profile == REPAIR:
-        # The statistics and the kept lines both read one deduplicating aggregate. Its row count
-        # column is used by both, and the final filter refers to it, so the filter is not pushed
-        # below the aggregate: the two subtrees stay identical and Spark shuffles the raw lines once.
-        distinct = raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-        seen = F.col("_copies") > 0
-        lines = distinct.select(
-            "order_id",
-            "customer_id",
-            "product_id",
-            double_from_text("quantity").alias("quantity"),
-            double_from_text("price").alias("price"),
-            F.coalesce(double_from_text("discount"), F.lit(0.0)).alias("discount"),
-            "order_date",
-            "_copies",
+        # The statistics and the kept lines, and reports that use the lines twice, all read the
+        # distinct lines from here, so the raw lines are read and shuffled once.
+        lines = materialized(
+            distinct_sales(raw).select(
+                "order_id",
+                "customer_id",
+                "product_id",
+                double_from_text("quantity").alias("quantity"),
+                double_from_text("price").alias("price"),
+                F.coalesce(double_from_text("discount"), F.lit(0.0)).alias("discount"),
+                iso_date_midnight("order_date").alias("order_date"),
+            ),
+            "distinct_sales",
         )
-        stats = lines.select(
-            F.struct(
-                F.median(F.when(seen, F.col("quantity"))).alias("q"),
-                exact_mean(F.when(seen, F.col("price"))).alias("p"),
-            )
-        ).scalar()
-        repaired = lines.withColumn("_stats", stats).select(
-            "order_id",
-            "customer_id",
-            "product_id",
-            F.coalesce(F.col("quantity"), F.col("_stats.q")).alias("quantity"),
-            F.coalesce(F.col("price"), F.col("_stats.p")).alias("price"),
-            "discount",
-            iso_date_midnight("order_date").alias("order_date"),
-            seen.alias("_seen"),
+        stats = lines.select(F.struct(F.median("quantity").alias("q"), exact_mean(F.col("price")).alias("p"))).scalar()
+        repaired = lines.withColumn("_stats", stats).withColumns(
+            {
+                "quantity": F.coalesce(F.col("quantity"), F.col("_stats.q")),
+                "price": F.coalesce(F.col("price"), F.col("_stats.p")),
+            }
         )
-        keep = F.when(F.col("_seen"), (F.col("quantity") > 0) & (F.col("price") > 0)).otherwise(F.lit(False))
-        return repaired.filter(keep).drop("_seen")
+        return repaired.drop("_stats").where((F.col("quantity") > 0) & (F.col("price") > 0))
     raise ValueError(f"unknown profile {profile!r}")
 
 
@@ -315,17 +304,14 @@ def clean_products(listings: DataFrame, profile: str = STRICT) -> DataFrame:
             "product_id",
             "product_name",
             F.coalesce("category", F.lit(DEFAULT_CATEGORY)).alias("category"),
-            "brand",
-            "unit_price",
+            *[c for c in ("brand", "unit_price") if c in listings.columns],
         )
     if profile == REPAIR:
         return listings.select(
             "product_id",
             strip_whitespace(F.col("product_name")).alias("product_name"),
             F.coalesce("category", F.lit(DEFAULT_CATEGORY)).alias("category"),
-            "brand",
-            "unit_price",
-            "supplier_id",
+            *[c for c in ("brand", "unit_price", "supplier_id") if c in listings.columns],
         )
     raise ValueError(f"unknown profile {profile!r}")
 
@@ -430,6 +416,14 @@ def segment_customers(enriched: DataFrame, profile: str = STRICT) -> DataFrame:
     raise ValueError(f"unknown profile {profile!r}")
 
 
+def month_order() -> list[Column]:
+    return [F.asc_nulls_first("sales_year"), F.asc_nulls_first("sales_month")]
+
+
+def movement_order() -> list[Column]:
+    return [F.desc("units_sold"), F.asc_nulls_first("product_id"), F.asc_nulls_first("product_name")]
+
+
 def monthly_summary(enriched: DataFrame) -> DataFrame:
     """Strict: cents-rounded net sales and line counts per (year, month), ascending, NULL month first."""
     return (
@@ -438,7 +432,7 @@ def monthly_summary(enriched: DataFrame) -> DataFrame:
             F.round(F.sum(F.col("net_sales").cast(SUM_DECIMAL)), _CENT).cast("double").alias("monthly_sales"),
             F.count("order_id").alias("total_orders"),
         )
-        .orderBy(F.col("sales_year").asc_nulls_first(), F.col("sales_month").asc_nulls_first())
+        .orderBy(*month_order())
     )
 
 
@@ -487,7 +481,7 @@ def product_movement(enriched: DataFrame, profile: str = STRICT) -> DataFrame:
     return (
         rows.groupBy("product_id", "product_name")
         .agg(F.sum("quantity").alias("units_sold"))
-        .orderBy(F.desc("units_sold"), F.asc_nulls_first("product_id"), F.asc_nulls_first("product_name"))
+        .orderBy(*movement_order())
     )
 
 
@@ -545,38 +539,92 @@ def monthly_basket_size(enriched: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- whole jobs
 
 
-def read_sources(spark: SparkSession, base: str, declared: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_sources(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The landed sales, customer and product tables; customers and products carry landed row order."""
-    if declared:
-        sales = spark.read.schema(LANDED_SALES_SCHEMA).parquet(table_path(base, "retail_lines"))
-        cust = spark.read.schema(LANDED_CUSTOMER_SCHEMA).parquet(table_path(base, "shoppers"))
-        prod = spark.read.schema(LANDED_PRODUCT_SCHEMA).parquet(table_path(base, "product_listings"))
-        order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-        return sales, cust.select("*", order.alias(ROW_ORDER)), prod.select("*", order.alias(ROW_ORDER))
+    sales = spark.read.schema(LANDED_SALES_SCHEMA).parquet(table_path(base, "retail_lines"))
+    cust = spark.read.schema(LANDED_CUSTOMER_SCHEMA).parquet(table_path(base, "shoppers"))
+    prod = spark.read.schema(LANDED_PRODUCT_SCHEMA).parquet(table_path(base, "product_listings"))
+    order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return sales, cust.select("*", order.alias(ROW_ORDER)), prod.select("*", order.alias(ROW_ORDER))
+
+
+def _fields(schema: StructType, names: list[str]) -> StructType:
+    return StructType([schema[n] for n in names])
+
+
+def read_csv_sources_strict(spark: SparkSession, sales: str, customers: str, products: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three headed CSV sources with declared columns in a fixed order; a missing one is an error.
+
+    Quoted cells may hold line breaks, so each file is parsed by one task.
+    Land large sources as many files.
+    """
+    return (
+        read_csv_typed(spark, sales, _fields(LANDED_SALES_SCHEMA, SALES_COLUMNS), True),
+        read_csv_typed(spark, customers, _fields(LANDED_CUSTOMER_SCHEMA, ["customer_id", "customer_name", "city", "state"]), True, True),
+        read_csv_typed(spark, products, _fields(LANDED_PRODUCT_SCHEMA, ["product_id", "product_name", "category"]), True, True),
+    )
+
+
+def read_csv_sources_repair(
+    spark: SparkSession, sales: str, customers: str, products: str
+) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """Three headed CSV sources bound by header name; ``None`` if there is no sales source."""
+    lines = read_csv_by_name(spark, sales, _fields(LANDED_SALES_SCHEMA, SALES_COLUMNS), True, strip_headers=True, missing_ok=True)
+    if lines is None:
+        return None
+    listing = _fields(LANDED_PRODUCT_SCHEMA, ["product_id", "product_name", "category", "brand"])
     return (
-        read_table(spark, base, "retail_lines"),
-        read_table(spark, base, "shoppers", with_row_order=True),
-        read_table(spark, base, "product_listings", with_row_order=True),
+        lines,
+        read_csv_by_name(spark, customers, LANDED_CUSTOMER_SCHEMA, True, True),
+        read_csv_by_name(spark, products, listing, True, True),
     )
 
 
+def enrich(sales: DataFrame, customers: DataFrame, products: DataFrame, profile: str = STRICT) -> DataFrame:
+    """Clean the three sources, add line amounts and join them; strict amounts are exact decimals."""
+    features = sales_features(clean_sales(sales, profile), profile, exact=True)
+    return enrich_sales(features, clean_customers(customers, profile), clean_products(products, profile), profile)
+
+
 def enriched_strict(spark: SparkSession, base: str, exact: bool = True) -> DataFrame:
-    sales, cust, prod = read_sources(spark, base)
-    features = sales_features(clean_sales(sales, STRICT), STRICT, exact=True)
-    out = enrich_sales(features, clean_customers(cust, STRICT), clean_products(prod, STRICT), STRICT)
+    out = enrich(*read_sources(spark, base), STRICT)
     return out if exact else to_double(out, STRICT_AMOUNTS)
 
 
 def enriched_repair(spark: SparkSession, base: str) -> DataFrame:
-    sales, cust, prod = read_sources(spark, base)
-    features = sales_features(clean_sales(sales, REPAIR), REPAIR)
-    return enrich_sales(features, clean_customers(cust, REPAIR), clean_products(prod, REPAIR), REPAIR)
+    return enrich(*read_sources(spark, base), REPAIR)
+
+
+def run_sales_etl_strict(spark: SparkSession, base: str, dst: str, now: dt.datetime | None = None) -> dict[str, str]:
+    """The strict job over the landed tables of ``base``; see :func:`strict_sales_job`."""
+    return strict_sales_job(*read_sources(spark, base), dst, now)
+
+
+def run_sales_etl_repair(spark: SparkSession, base: str, dst: str) -> dict[str, str] | None:
+    """The repair job over the landed tables of ``base``; see :func:`repair_sales_job`."""
+    return repair_sales_job(*read_sources(spark, base), dst)
+
+
+def run_sales_etl_strict_csv(
+    spark: SparkSession, sales: str, customers: str, products: str, dst: str, now: dt.datetime | None = None
+) -> dict[str, str]:
+    """The strict job over three CSV sources; fails if one is missing."""
+    return strict_sales_job(*read_csv_sources_strict(spark, sales, customers, products), dst, now)
+
+
+def run_sales_etl_repair_csv(spark: SparkSession, sales: str, customers: str, products: str, dst: str) -> dict[str, str] | None:
+    """The repair job over three CSV sources; a missing sales source counts as an empty one."""
+    sources = read_csv_sources_repair(spark, sales, customers, products)
+    if sources is None:
+        log.info("no sales input; nothing written")
+        return None
+    return repair_sales_job(*sources, dst)
 
 
-def run_sales_etl_strict(
-    spark: SparkSession, base: str, dst: str, now: dt.datetime | None = None
+def strict_sales_job(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, dst: str, now: dt.datetime | None = None
 ) -> dict[str, str]:
-    """Whole strict job: read with declared schemas, clean, enrich, stamp, report and write Parquet.
+    """Whole strict job: clean, enrich, stamp, report and write Parquet.
 
     Writes ``final_sales_data`` first, then computes ``customer_segments``,
     ``monthly_sales_summary``, ``inventory_analysis`` and ``top_products``
@@ -586,10 +634,11 @@ def run_sales_etl_strict(
     landed files. Logs the KPIs and returns the paths. Read and write errors
     fail the run.
     """
+    spark = sales.sparkSession
     instant = now or dt.datetime.now(dt.timezone.utc)
     root = dst.rstrip("/")
     paths = {"final_sales_data": f"{root}/final_sales_data"}
-    final = add_audit_columns(enriched_strict(spark, base, exact=False), now=instant)
+    final = add_audit_columns(to_double(enrich(sales, customers, products, STRICT), STRICT_AMOUNTS), now=instant)
     write_parquet(final, paths["final_sales_data"])
     written = spark.read.parquet(paths["final_sales_data"])
     enriched = written.withColumns({c: F.col(c).cast(SUM_DECIMAL) for c in STRICT_AMOUNTS})
@@ -607,7 +656,7 @@ def run_sales_etl_strict(
     return paths
 
 
-def run_sales_etl_repair(spark: SparkSession, base: str, dst: str) -> dict[str, str] | None:
+def repair_sales_job(sales: DataFrame, customers: DataFrame, products: DataFrame, dst: str) -> dict[str, str] | None:
     """Whole repair job: stop on empty sales, else repair, enrich, report and write headed CSV.
 
     Writes ``final_sales_data``, ``customer_segments``, ``monthly_sales_trends``
@@ -616,11 +665,10 @@ def run_sales_etl_repair(spark: SparkSession, base: str, dst: str) -> dict[str,
     their lineage before the four outputs read them. Returns the paths, or
     ``None`` when the sales input has no rows (nothing is written).
     """
-    sales, _, _ = read_sources(spark, base, declared=False)
     if sales.isEmpty():
         log.info("sales input is empty; nothing written")
         return None
-    enriched = enriched_repair(spark, base).checkpoint(eager=True)
+    enriched = enrich(sales, customers, products, REPAIR).checkpoint(eager=True)
     outputs = {
         "final_sales_data": enriched,
         "customer_segments": segment_customers(enriched, REPAIR),
@@ -639,6 +687,13 @@ def run_sales_etl_repair(spark: SparkSession, base: str, dst: str) -> dict[str,
 # --------------------------------------------------------------------------- reports over a data folder
 
 
+def _published_csv(report: DataFrame, name: str) -> DataFrame:
+    """``report`` written as headed CSV into a new folder and read back."""
+    path = new_run_dir(report.sparkSession, name)
+    write_csv(report, path)
+    return csv_reader(report.sparkSession, multi_line=True).schema(report.schema).csv(path)
+
+
 def sales_typed_read(spark: SparkSession, base: str) -> DataFrame:
     return typed_sales(spark.read.schema(LANDED_SALES_SCHEMA).parquet(table_path(base, "retail_lines")))
 
@@ -656,7 +711,8 @@ def sales_clean_repair(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return quarantine_sales(read_table(spark, base, "retail_lines"))
+    """Write the rejected lines to a quarantine table and return it."""
+    return materialized(quarantine_sales(read_table(spark, base, "retail_lines")), "quarantine")
 
 
 def shopper_clean_strict(spark: SparkSession, base: str) -> DataFrame:
@@ -704,19 +760,19 @@ def top_category_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_segments_strict(spark: SparkSession, base: str) -> DataFrame:
-    return segment_customers(enriched_strict(spark, base), STRICT)
+    return materialized(segment_customers(enriched_strict(spark, base), STRICT), "customer_segments")
 
 
 def customer_segments_repair(spark: SparkSession, base: str) -> DataFrame:
-    return segment_customers(enriched_repair(spark, base), REPAIR)
+    return _published_csv(segment_customers(enriched_repair(spark, base), REPAIR), "customer_segments")
 
 
 def monthly_sales_summary(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_summary(enriched_strict(spark, base))
+    return materialized(monthly_summary(enriched_strict(spark, base)), "monthly_sales_summary").orderBy(*month_order())
 
 
 def monthly_growth_report(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_growth(enriched_repair(spark, base))
+    return _published_csv(monthly_growth(enriched_repair(spark, base)), "monthly_sales_trends").orderBy("year", "month")
 
 
 def top_products_report(spark: SparkSession, base: str) -> DataFrame:
@@ -724,11 +780,11 @@ def top_products_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_movement_strict(spark: SparkSession, base: str) -> DataFrame:
-    return product_movement(enriched_strict(spark, base), STRICT)
+    return materialized(product_movement(enriched_strict(spark, base), STRICT), "inventory_analysis").orderBy(*movement_order())
 
 
 def product_movement_repair(spark: SparkSession, base: str) -> DataFrame:
-    return product_movement(enriched_repair(spark, base), REPAIR)
+    return _published_csv(product_movement(enriched_repair(spark, base), REPAIR), "inventory_analysis").orderBy(*movement_order())
 
 
 def customer_monthly_spend_report(spark: SparkSession, base: str) -> DataFrame:
@@ -777,11 +833,13 @@ REPAIR_FINAL_SCHEMA = StructType(
 )
 
 
+def read_repair_output(spark: SparkSession, paths: dict[str, str] | None) -> DataFrame:
+    """final_sales_data of a repair run; no rows if the run wrote nothing."""
+    if paths is None:
+        return spark.createDataFrame([], REPAIR_FINAL_SCHEMA)
+    return csv_reader(spark, multi_line=True).schema(REPAIR_FINAL_SCHEMA).csv(paths["final_sales_data"])
+
+
 def sales_etl_repair(spark: SparkSession, base: str) -> DataFrame:
     """Run the repair job into a new folder; return final_sales_data (empty when the input is)."""
-    paths = run_sales_etl_repair(spark, base, new_run_dir(spark, "sales_etl_repair"))
-    if paths is None:
-        return enriched_repair(spark, base)
-    return (
-        csv_reader(spark, multi_line=True).schema(REPAIR_FINAL_SCHEMA).csv(paths["final_sales_data"])
-    )
+    return read_repair_output(spark, run_sales_etl_repair(spark, base, new_run_dir(spark, "sales_etl_repair")))

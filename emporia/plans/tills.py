@@ -7,9 +7,8 @@ come from the loaded product table (one listing per id).
 
 Scale notes: group values joined back to rows (per-product volume, per-store
 and per-brand means) are grouped aggregates plus a join, never a window over
-a few huge partitions. The store table is a fixed reference table (it does
-not grow with the data) and is broadcast; other joins are left to adaptive
-execution, which broadcasts a side only when its measured size is small.
+a few huge partitions. All joins are left to Spark, which broadcasts a side
+only when its size is small.
 """
 
 from __future__ import annotations
@@ -100,7 +99,7 @@ def brand_benchmark(
         (F.col("price") * F.col("quantity")).alias("amount"),
     )
     star = facts.join(products.select("product_id", "category", "brand"), "product_id", "left").join(
-        F.broadcast(stores.select("store_id", "city")), "store_id", "left"
+        stores.select("store_id", "city"), "store_id", "left"
     )
     kept = star.where(F.col("category") == category)
     return with_group_mean(kept, "amount", ["brand"], "brand_avg_sale").select(
@@ -121,7 +120,7 @@ def region_sales_share(txns: DataFrame, stores: DataFrame) -> DataFrame:
     The share divides by a sum over the grouped result, which has one row per region.
     """
     revenue = txns.select("store_id", (F.col("price") * F.col("quantity")).alias("revenue")).join(
-        F.broadcast(stores.select("store_id", "region")), "store_id", "left"
+        stores.select("store_id", "region"), "store_id", "left"
     )
     per = revenue.groupBy("region").agg(F.sum("revenue").alias("regional_total"))
     total = F.sum("regional_total").over(Window.partitionBy())

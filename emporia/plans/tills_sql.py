@@ -79,3 +79,12 @@ SELECT store_id, count(*) AS transactions, count(*) FILTER (WHERE delay > 60) AS
   count(*) FILTER (WHERE delay > 60) / count(*) AS late_share, max(delay) AS max_delay_minutes
 FROM u GROUP BY store_id
 """
+
+TILL_SALES_CUBE = f"""
+WITH t AS (SELECT DISTINCT transaction_id, store_id, product_id, quantity, price, date_trunc('month', txn_ts)::DATE AS month FROM pos_txns),
+s AS (SELECT region, category, month, quantity, price FROM t LEFT JOIN stores USING (store_id) LEFT JOIN ({LOADED_PRODUCTS}) USING (product_id))
+SELECT CASE grouping(region, category, month) WHEN 0 THEN 'region,category,month' WHEN 1 THEN 'region,category' WHEN 2 THEN 'region,month'
+    WHEN 3 THEN 'region' WHEN 4 THEN 'category,month' WHEN 5 THEN 'category' WHEN 6 THEN 'month' ELSE 'total' END AS grouped_by,
+  region, category, month, count(*) AS transactions, sum(quantity)::BIGINT AS units, sum(price * quantity) AS revenue
+FROM s GROUP BY CUBE (region, category, month)
+"""

@@ -43,6 +43,8 @@ from emporia.functions.parsing import (
     iso_date,
     iso_timestamp,
 )
+from emporia.operators.rows import normalize_headers
+from emporia.sources.tables import ROW_ORDER
 
 
 def parse_text_as(c, dtype: DataType):
@@ -84,19 +86,6 @@ def apply_text_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed CSV bound to ``schema`` by position, with strict per-cell conversion."""
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return apply_text_schema(raw, schema)
-
-
 # A NULL marker that never occurs in text: an unquoted empty cell still reads as NULL,
 # while a quoted empty cell ("") reads as empty text.
 _NO_NULL_MARKER = "\u0000"
@@ -116,6 +105,52 @@ def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader
     )
 
 
+def _with_row_order(df: DataFrame) -> DataFrame:
+    """Attach the order of rows in their files: file, place of the block that a task reads, place within it."""
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return df.select("*", place.alias(ROW_ORDER))
+
+
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False, with_row_order: bool = False
+) -> DataFrame:
+    """Headed CSV bound to ``schema`` by position, with strict per-cell conversion; header names do not matter.
+
+    A missing path is an error. ``with_row_order`` adds the order of rows in the files.
+    """
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    raw = csv_reader(spark, multi_line).schema(text_schema).csv(path)
+    return _bind(_with_row_order(raw) if with_row_order else raw, schema)
+
+
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False, with_row_order: bool = False,
+    strip_headers: bool = False, missing_ok: bool = False,
+) -> DataFrame | None:
+    """Headed CSV bound to ``schema`` by header name in any case, with strict per-cell conversion.
+
+    ``strip_headers`` also ignores white space around the names. With
+    ``missing_ok`` a missing path, or a folder without files, gives ``None``.
+    """
+    try:
+        raw = _read_text_csv(spark, path, multi_line)
+    except AnalysisException as error:
+        if missing_ok and error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return _bind(normalize_headers(_with_row_order(raw) if with_row_order else raw, strip=strip_headers), schema)
+
+
+def _bind(raw: DataFrame, schema: StructType) -> DataFrame:
+    """``schema`` bound to ``raw``; a row order is kept."""
+    order = [f for f in raw.schema.fields if f.name == ROW_ORDER]
+    return apply_text_schema(raw, StructType([*schema.fields, *order]))
+
+
 def _read_text_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     return csv_reader(spark, multi_line).option("inferSchema", False).csv(path)
 
@@ -193,9 +228,10 @@ def write_csv(df: DataFrame, path: str, empty_text_as_null: bool = False) -> Non
 
 
 def scan_csv_columns(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Only ``columns`` of every headed CSV file in ``folder``, as text.
+    """Only ``columns`` of every headed CSV file in ``folder``, plain or compressed, as text.
 
     Spark's CSV reader prunes unselected columns while parsing, so a few
-    columns of a wide file cost little more than reading its bytes.
+    columns of a wide file cost little more than reading its bytes. Names
+    may hold dots and brackets.
     """
-    return _read_text_csv(spark, folder).select(*columns)
+    return _read_text_csv(spark, folder).select(*[F.col(f"`{c}`") for c in columns])

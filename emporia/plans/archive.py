@@ -1,8 +1,6 @@
 """Dated file archive: list output files, copy them to an archive, summarise and report.
 
-The file list is a DataFrame: the first folder levels are listed once on the
-driver (names only), and each folder below them is walked by its own task on
-the executors.
+The file list is a DataFrame: tasks list the folders of a tree level by level.
 Copies are a ``mapInPandas`` over the manifest, so many files are copied in
 parallel and bytes stream through the executors in chunks, never through the
 driver. A copy writes a task-private temporary file and renames it into place,
@@ -20,6 +18,7 @@ import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyarrow import fs as pafs
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.files import ARCHIVED_SUFFIXES, archive_path, base_name, content_type, last_suffix
+from emporia.session import materialized
 from emporia.sources.files import filesystem
 
 log = logging.getLogger(__name__)
@@ -36,56 +36,47 @@ FAILED = "FAILED"
 REPORT_TITLE = "AZURE UPLOAD EXECUTION REPORT"
 REPORT_RULE = "=" * 50
 _CHUNK = 8 << 20
+_LISTED = 10_000
 
-MANIFEST_SCHEMA = "path string, size_bytes bigint"
+ENTRY_SCHEMA = "path string, size_bytes bigint, is_folder boolean"
 RESULT_SCHEMA = "source_path string, file_name string, status string, blob_path string"
 
 
 _filesystem = filesystem
 
 
-def _walk(root: str, folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _list_folders(root: str, folders: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What lies directly in each folder, with paths relative to the root."""
     filesystem, root_path = _filesystem(root)
     for batch in folders:
-        rows = []
         for rel in batch["path"]:
-            infos = filesystem.get_file_info(pafs.FileSelector(f"{root_path}/{rel}", recursive=True))
-            for info in infos:
-                if info.type == pafs.FileType.File:
-                    rows.append((posixpath.relpath(info.path, root_path), int(info.size)))
-        yield pd.DataFrame(rows, columns=["path", "size_bytes"])
+            infos = filesystem.get_file_info(pafs.FileSelector(f"{root_path}/{rel}".rstrip("/"), recursive=False))
+            for at in range(0, len(infos), _LISTED):
+                part = [i for i in infos[at:at + _LISTED] if i.type in (pafs.FileType.File, pafs.FileType.Directory)]
+                yield pd.DataFrame({
+                    "path": [posixpath.relpath(i.path, root_path) for i in part],
+                    "size_bytes": [int(i.size or 0) for i in part],
+                    "is_folder": [i.type == pafs.FileType.Directory for i in part],
+                })
 
 
-def list_files(spark: SparkSession, root: str, min_folders: int | None = None, max_depth: int = 3) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``: its '/'-separated path relative to the root and its size.
 
-    Empty files and names starting with '_' or '.' are included. Folders are
-    expanded level by level on the driver (names only, at most ``max_depth``
-    levels) until there are at least ``min_folders`` of them (default: twice
-    the default parallelism); each remaining folder is then walked by its own
-    task, so one large subtree does not serialise the listing.
+    Empty files and names starting with '_' or '.' are included. The tree is
+    listed level by level: the tasks of each level share its folders, and
+    what they find is written to the shared folder, never held on the driver.
     """
-    filesystem, root_path = _filesystem(root)
-    target = min_folders or 2 * spark.sparkContext.defaultParallelism
-    files: list[tuple[str, int]] = []
-    frontier = [root_path]
-    for _ in range(max_depth):
-        next_level = []
-        for folder in frontier:
-            for info in filesystem.get_file_info(pafs.FileSelector(folder, recursive=False)):
-                if info.type == pafs.FileType.File:
-                    files.append((posixpath.relpath(info.path, root_path), int(info.size)))
-                elif info.type == pafs.FileType.Directory:
-                    next_level.append(info.path)
-        frontier = next_level
-        if not frontier or len(frontier) >= target:
-            break
-    listed = spark.createDataFrame(files, MANIFEST_SCHEMA)
-    if frontier:
-        rel = [(posixpath.relpath(f, root_path),) for f in frontier]
-        dirs = spark.createDataFrame(rel, "path string").repartition(min(len(rel), max(target, 1)))
-        listed = listed.unionByName(dirs.mapInPandas(lambda it: _walk(root, it), MANIFEST_SCHEMA))
-    return listed
+    level = spark.createDataFrame([("",)], "path string")
+    files = []
+    while True:
+        found = materialized(level.mapInPandas(lambda folders: _list_folders(root, folders), ENTRY_SCHEMA), "listing")
+        files.append(found.where("not is_folder").select("path", "size_bytes"))
+        folders = found.where("is_folder").select("path")
+        count = folders.count()
+        if not count:
+            return reduce(DataFrame.unionAll, files)
+        level = folders.repartition(min(count, 4 * spark.sparkContext.defaultParallelism))
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -195,12 +186,11 @@ def write_report(spark: SparkSession, results: DataFrame, out_dir: str, now: dt.
     """Write the report as one text file ``upload_report_<YYYYmmdd_HHMMSS>.txt`` in ``out_dir``.
 
     The lines stream through a single writing task (the report must be one
-    file); the title comes first because the header partition precedes the
-    body partitions.
+    file), which sorts the title first.
     """
     name = f"upload_report_{now.strftime('%Y%m%d_%H%M%S')}.txt"
     staging = f"{out_dir.rstrip('/')}/.{name}.{uuid.uuid4().hex}"
-    report_lines(spark, results).select("line").coalesce(1).write.text(staging)
+    report_lines(spark, results).coalesce(1).sortWithinPartitions("part").select("line").write.text(staging)
     filesystem, staging_path = _filesystem(staging)
     parts = [
         i.path

@@ -10,9 +10,8 @@ a required field go to a ``<table>_rejects`` dataset.
 Orders are priced in bulk: request items are exploded and joined to the
 product table once, instead of one lookup per item. Order ids are computed
 from the request id, so an order's lines carry their order id without a
-second join, and a retry of a batch recomputes the same ids. Lines are
-written before orders, both under the batch id; readers take lines only for
-batches whose orders exist, so an order and its lines become visible together.
+second join. One commit record publishes the orders and lines of a batch, so an
+order and its lines become visible together.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ VERSION = "version"
 # Suffix of the dataset that lists the committed snapshots of a table.
 COMMITS = "_commits"
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 PENDING = "PENDING"
 
 SUPPLIER_COLUMNS = ["supplier_id", "supplier_name", "contact_email", "city", "created_at"]
@@ -299,18 +299,26 @@ def create_orders(
 
 
 def write_orders(orders: DataFrame, items: DataFrame, root: str, batch_id: str) -> None:
-    """Write lines, then orders, under one batch id; a retry overwrites the same batch."""
-    items.write.mode("overwrite").parquet(f"{root}/order_items/{BATCH}={batch_id}")
-    orders.write.mode("overwrite").parquet(f"{root}/orders/{BATCH}={batch_id}")
+    """Write orders and lines of a batch, then publish both with one commit record.
+
+    Every attempt has folders of its own, so a retry that stops half-way
+    leaves the batch as it was; once committed, it replaces the batch.
+    """
+    spark, attempt = orders.sparkSession, f"a{uuid.uuid4().hex}"
+    items.write.parquet(f"{root}/order_items/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    orders.write.parquet(f"{root}/orders/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    commits = _read_existing(spark, f"{root}/orders{COMMITS}")
+    number = 0 if commits is None else commits.where(F.col(BATCH) == batch_id).count()
+    record = spark.createDataFrame([(batch_id, attempt, number)], f"{BATCH} string, {ATTEMPT} string, number bigint")
+    record.write.mode("append").parquet(f"{root}/orders{COMMITS}")
 
 
 def read_orders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(orders, order_items) of committed batches only."""
-    orders = spark.read.parquet(f"{root}/orders")
-    items = spark.read.parquet(f"{root}/order_items").join(
-        orders.select(BATCH).distinct(), BATCH, "left_semi"
-    )
-    return orders.drop(BATCH), items.drop(BATCH)
+    """(orders, order_items) of the last committed attempt of each batch."""
+    commits = spark.read.parquet(f"{root}/orders{COMMITS}")
+    current = commits.groupBy(BATCH).agg(F.max_by(ATTEMPT, "number").alias(ATTEMPT)).select(ATTEMPT)
+    return tuple(
+        spark.read.parquet(f"{root}/{name}").join(current, ATTEMPT, "left_semi").drop(BATCH, ATTEMPT) for name in ("orders", "order_items"))
 
 
 def next_id(spark: SparkSession, path: str, key: str) -> int:

@@ -46,7 +46,9 @@ def stream_hourly_revenue(
 ) -> None:
     """Maintain distinct transaction counts and revenue per (store, hour of ``txn_ts``)."""
     unique = read_landed(spark, landing, TXN_SCHEMA, files_per_batch).dropDuplicates(["transaction_id"])
-    hourly = unique.groupBy("store_id", F.date_trunc("hour", "txn_ts").cast("timestamp_ntz").alias("hour_start")).agg(
+    # Built from parts, so the session's time zone and its clock changes play no role.
+    parts = [f("txn_ts") for f in (F.year, F.month, F.day, F.hour)]
+    hourly = unique.groupBy("store_id", F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum(F.col("price") * F.col("quantity")).alias("revenue")
     )
     run_until_caught_up(hourly, checkpoint, lambda df, bid: write_batch(df, table, bid), output_mode="update")

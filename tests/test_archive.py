@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from emporia.plans.archive import run_archive
+from emporia.plans.archive import list_files, run_archive
 
 
 def _local(path: str) -> str:
@@ -37,3 +37,14 @@ def test_report_is_one_named_file(spark, scratch):
     with open(_local(f"{scratch}/reports/{files[0]}")) as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "AZURE UPLOAD EXECUTION REPORT" and len(lines) == 5
+
+
+def test_listing_equals_a_walk_of_the_tree(spark, scratch):
+    root = _local(f"{scratch}/tree")
+    for folder in ("", "flat", "a/b/c/d", "a/b 2", "_hidden/.x", "empty/none"):
+        os.makedirs(f"{root}/{folder}", exist_ok=True)
+        for i in range(0 if "empty" in folder else 30 if folder == "flat" else 2):
+            with open(f"{root}/{folder}/f{i}.csv", "w") as fh:
+                fh.write("x" * i)
+    want = sorted((os.path.relpath(f"{d}/{f}", root), os.path.getsize(f"{d}/{f}")) for d, _, names in os.walk(root) for f in names)
+    assert sorted(tuple(r) for r in list_files(spark, root).collect()) == want and len(want) == 38

@@ -64,6 +64,18 @@ def test_orders_and_lines_commit_together(spark, scratch):
     assert joined.count() == 0
 
 
+def test_a_retry_that_stops_half_way_leaves_the_batch_whole(spark, scratch):
+    products, requests = _seed(spark)
+    root = f"{scratch}/orders"
+    inventory.write_orders(*inventory.create_orders(requests, products, NOW), root, "b1")
+    before = [sorted(map(tuple, t.collect())) for t in inventory.read_orders(spark, root)]
+    orders, items = inventory.create_orders(requests, products, NOW, first_order_id=100)
+    items.write.parquet(f"{root}/order_items/batch_id=b1/attempt=stopped")
+    assert [sorted(map(tuple, t.collect())) for t in inventory.read_orders(spark, root)] == before
+    inventory.write_orders(orders, items, root, "b1")
+    assert min(r["order_id"] for r in inventory.read_orders(spark, root)[0].collect()) == 100
+
+
 def test_customer_summary_merges_namesakes(spark):
     orders = spark.createDataFrame([(1, 100.0), (2, 50.0), (3, 7.0), (None, 1.0)], "customer_id bigint, total_amount double")
     customers = spark.createDataFrame([(1, "Sam"), (2, "Sam"), (4, "Kim")], "customer_id bigint, customer_name string")

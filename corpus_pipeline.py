@@ -13,7 +13,6 @@ from emporia.llm.queries import MIXTURE_LEVELS, MIXTURE_WEIGHTS, fold, source_do
 from emporia.llm.storage import written
 from emporia.sources.tables import read_table
 
-TOXIC_FROM = 0.5
 #: Share of the corpus that the mixture keeps; the rest comes from sources above their weight.
 MIXTURE_SHARE = 0.9
 
@@ -21,7 +20,7 @@ MIXTURE_SHARE = 0.9
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose restored text does not score as toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels").where(fold(4) != 2))
-    return toxicity.score(docs, model).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
+    return toxicity.score(docs, model).where(F.col("score") < toxicity.TOXIC_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,4 +88,4 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     docs, held_out = read_table(spark, base, "documents"), fold(4) == 2
     model = toxicity.fit(docs, read_table(spark, base, "labels").where(~held_out))
     scored = toxicity.score(docs.select("doc_id", "text"), model, drop=("text",))
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))

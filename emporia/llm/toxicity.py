@@ -24,6 +24,8 @@ from emporia.llm.batches import append_columns
 from emporia.llm.labelled import fit_logistic, sample_labelled
 from emporia.llm.storage import written
 
+#: Score from which a text counts as toxic.
+TOXIC_FROM = 0.3
 #: Letters that a character may stand for.
 LOOKS_LIKE = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",

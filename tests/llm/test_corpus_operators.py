@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from emporia.llm import bpe, components, licenses, mixture, outliers, pages, quality, queries, repeats, simhash, topk, toxicity
 from emporia.llm.sample_pages import MARK, labelled_pages
 
@@ -146,6 +147,13 @@ def test_scores_of_held_out_documents(spark, medium_dir):
         assert sum(r["predicted"] == r[label] for r in held) >= least * len(held) > 0
 
 
+def test_corpus_drops_every_document_that_counts_as_toxic(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda docs, labels: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, model: docs.withColumn("score", F.col("doc_id") / 10))
+    kept = corpus_pipeline.drop_toxic(spark, spark.range(10).withColumnRenamed("id", "doc_id"), medium_dir)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+
+
 def test_empty_tables_and_clashing_columns(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model, poor = toxicity.fit(docs, labels), quality.fit(docs, labels)

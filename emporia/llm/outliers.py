@@ -1,6 +1,7 @@
 """Quality rules for texts, and rejection of multivariate outliers.
 
-Statistics of a text are compared with those of its own language and source.
+Statistics of a text are compared with those of its own language and source,
+or of a wider group where that one is too small to tell what is usual.
 One odd document among many would shift and stretch an ordinary mean and
 covariance, so these come from the part of a group with the smallest
 covariance determinant: starting from the documents nearest to the medians,
@@ -25,7 +26,7 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 #: Share of a group that the estimates rest on, and how often they are renewed.
 CORE_SHARE, STEPS = 0.6, 3
-#: Documents that a group needs for estimates of its own.
+#: Documents that a group needs for estimates of its own; those of smaller groups are judged by a wider one.
 LEAST_GROUP = 30
 #: Squared distance from which a document is rejected. For five normal variables one in ten million lies beyond 42.
 REJECT_FROM = 60.0
@@ -144,18 +145,36 @@ def robust_distances(rows: DataFrame, group: Sequence[str], names: Sequence[str]
     return measured
 
 
+def nested_distances(rows: DataFrame, groups: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
+    """``rows`` with ``distance`` from the estimates of the first of ``groups`` that is large enough, narrowest first.
+
+    Estimates of a wider group rest on all its rows, also on those that are
+    judged by a narrower one. The distance is null only where even the widest
+    group has fewer than ``LEAST_GROUP`` rows.
+    """
+    judged = robust_distances(rows, groups[0], names)
+    for group in groups[1:]:
+        if judged.where("distance is null").isEmpty():
+            break
+        wider = robust_distances(judged.withColumnRenamed("distance", "narrower"), group, names)
+        judged = wider.withColumn("distance", F.coalesce("narrower", "distance")).drop("narrower")
+    return judged
+
+
 def apply_rules(docs: DataFrame) -> DataFrame:
     """Per document its statistics, whether it fails the base rules, and whether it is kept.
 
     A document fails with fewer than 20 words, or if more than 30 % of its
     words lie in repeated windows. Others are kept unless they are outliers
-    among the documents of their language and source that pass the rules.
-    Null texts have no words.
+    among the documents of their language and source that pass the rules, or,
+    where these are fewer than ``LEAST_GROUP``, among those of their language
+    or else of the whole corpus. Null texts have no words.
     """
     counts = text_statistics(docs.select("doc_id", "text", "lang", "source"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = written(counts.withColumn("base_failed", failed).withColumns(transformed()), "statistics")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = robust_distances(rows.where(~F.col("base_failed")), ["lang", "source"], [*transformed()])
+    passing = rows.where(~F.col("base_failed")).withColumn("corpus", F.lit(1))
+    judged = nested_distances(passing, [["lang", "source"], ["lang"], ["corpus"]], [*transformed()])
     passed = judged.select(*columns, F.coalesce(F.col("distance") < REJECT_FROM, F.lit(True)).alias("kept"), "distance")
     return passed.union(rows.where("base_failed").select(*columns, F.lit(False), F.lit(None).cast("double")))

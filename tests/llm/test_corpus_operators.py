@@ -115,6 +115,16 @@ def test_outlier_statistics_and_verdicts(spark):
     assert (found[201]["n_repeat_words"], found[201]["base_failed"], found[202]["n_words"]) == (81, True, 0)
 
 
+def test_outliers_of_small_sources_and_languages_are_rejected(spark):
+    chance = random.Random(6)
+    texts = [" ".join("".join(chance.choices("abcdefgh", k=chance.randint(2, 8))) for _ in range(chance.randint(40, 90))) for _ in range(120)]
+    junk = texts[0].replace(" ", "$$$ ")
+    rows = [(i, t, "en", "large" if i < 100 else f"small{i % 5}") for i, t in enumerate(texts)]
+    rows += [(200, junk, "en", "small1"), (201, junk, "fr", "small1"), (202, junk, None, None), (203, texts[1], "fr", "small1")]
+    found = {r["doc_id"]: r["kept"] for r in outliers.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, kept in found.items() if not kept} == {200, 201, 202}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     values = np.random.default_rng(2).integers(-3, 4, (500, 6)) / 4
     rows = [(i, v) for i, v in enumerate(values.tolist())] + [(900, None), (901, [float("nan")] * 6), (902, [None] * 6)]

@@ -2,7 +2,8 @@
 
 Insults are often written with digits for letters, with spaces or dots
 between letters, or with letters repeated. Each such spelling is a lattice: a
-character may stand for several letters or for none. The most likely path
+character may stand for several letters or for none, and a space between
+single letters may end a word or not. The most likely path
 under a character language model of the corpus is the restored word. Weights
 of words and word beginnings, learned from labelled documents, then score the
 restored text.
@@ -34,15 +35,20 @@ LOOKS_LIKE = {
 #: Characters that may stand between letters without a meaning.
 FILLERS = frozenset("-_.*~'`^·")
 OUTER = ".,;:!?*#%&|\"'()[]{}<>$-_+=~"
-DISGUISED = re.compile(r"[a-z][^a-z\s]*[0-9@$!|+€£*._~-][^a-z\s]*[a-z]|[0-9@$][a-z]{2}|[a-z]{2}[0-9@]|([a-z])\1\1")
+#: Outer characters that stand for no letter, and those that often end a sentence or a quotation.
+SILENT = "".join(c for c in OUTER if c not in LOOKS_LIKE)
+ENDINGS = SILENT + "!"
+#: A word may be disguised if it holds anything but letters, or a letter twice in a row.
+DISGUISED = re.compile(r"[\W\d_]|(\w)\1")
+REPEATED = re.compile(r"(.)\1")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 #: 0 stands for everything that is no letter from a to z.
 ALPHABET = 27
 CLASSES = bytes(c - 96 if 97 <= c <= 122 else 0 for c in range(256))
 REMEMBERED_WORDS = 200_000
 PREFIXES = (4, 5, 6)
-#: Cost of reading a repeated letter once, and of reading a character as another letter.
-DROP_REPEAT, REPLACE = 1.0, 0.5
+#: Cost of reading a repeated letter once, of reading a character as another letter, and of ending a word between single letters.
+DROP_REPEAT, REPLACE, BREAK = 1.0, 0.5, 1.5
 
 
 def character_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -72,11 +78,11 @@ def character_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((counts + 5 * double) / (counts.sum(2, keepdims=True) + 5))
 
 
-def restore(word: str, costs: list) -> str:
+def restore(word: str, costs: list, drop_repeats: bool = True) -> str:
     """The most likely reading of a disguised word (lower case) under the character costs.
 
     Viterbi search over the last two letters. Characters that stand for no
-    letter end the context but add nothing.
+    letter add nothing. A space is read as the end of a word or as nothing.
     """
     states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for c in word:
@@ -86,7 +92,9 @@ def restore(word: str, costs: list) -> str:
             moves = [((last, x), cost + extra + costs[before][last][x], (x, path)) for x, extra in readings]
             if not readings or c in FILLERS:
                 moves.append(((before, last), cost, path))
-            if any(x == last for x, _ in readings):
+            if c == " " and last:
+                moves.append(((last, 0), cost + BREAK + costs[before][last][0], (0, path)))
+            if drop_repeats and any(x == last for x, _ in readings):
                 moves.append(((before, last), cost + DROP_REPEAT, path))
             for state, total, way in moves:
                 if state not in following or total < following[state][0]:
@@ -95,7 +103,7 @@ def restore(word: str, costs: list) -> str:
     _, path = min(((cost + costs[b][a][0], path) for (b, a), (cost, path) in states.items()), key=lambda x: x[0])
     letters = []
     while path:
-        letters.append(chr(path[0] + 96))
+        letters.append(chr(path[0] + 96) if path[0] else " ")
         path = path[1]
     return "".join(reversed(letters))
 
@@ -107,18 +115,29 @@ class Reader:
     costs: list
     weights: dict[str, float] = field(default_factory=dict)
     readings: dict[str, float] = field(default_factory=dict)
+    restored: dict[str, set[str]] = field(default_factory=dict)
+
+    def restorations(self, word: str) -> set[str]:
+        """What a word may stand for, with its outer characters read as letters or as punctuation."""
+        if word not in self.restored:
+            if len(self.restored) >= REMEMBERED_WORDS:
+                self.restored.clear()
+            starts = {word.lstrip(SILENT), word.lstrip(OUTER)}
+            spellings = {w for s in starts for w in (s.rstrip(SILENT), s.rstrip(ENDINGS), s.rstrip(OUTER)) if DISGUISED.search(w)}
+            # A letter or sign that stands twice may be meant twice.
+            self.restored[word] = {restore(w, self.costs) for w in spellings} | {restore(w, self.costs, False) for w in spellings if REPEATED.search(w)}
+        return self.restored[word]
 
     def terms(self, word: str) -> set[str]:
         """A lower-case word without outer punctuation, its restored form, and the beginnings of both."""
         forms = {word.strip(OUTER)}
         if DISGUISED.search(word):
-            forms.add(restore(word.strip(OUTER), self.costs))
-            forms.add(restore(word.rstrip(OUTER), self.costs))
+            forms |= self.restorations(word)
         return {f for f in forms if f} | {f"{f[:n]}~" for f in forms for n in PREFIXES if len(f) > n}
 
     def spaced(self, text: str) -> list[str]:
-        """Words whose letters stand apart."""
-        return [m.group().replace(" ", "") for m in SPACED.finditer(text)]
+        """Words whose letters stand apart, as the decoder divides them."""
+        return [w for m in SPACED.finditer(text) for drop in (True, False) for w in restore(m.group(), self.costs, drop).split()]
 
     def weigh(self, word: str) -> float:
         """The largest weight of a word's terms; 0 if none has one."""

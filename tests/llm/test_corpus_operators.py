@@ -150,6 +150,16 @@ def test_disguised_spellings_are_restored(spark, medium_dir):
     assert [toxicity.restore(w, costs) for w in ("1d10t", "m0r0n", "l.o.s.e.r", "stuuupid")] == ["idiot", "moron", "loser", "stupid"]
 
 
+def test_disguised_insults_are_weighed_like_plain_ones(spark, medium_dir):
+    # The disguised spellings are made up for the test.
+    documents = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
+    costs = toxicity.character_costs(toxicity.character_counts(documents)).tolist()
+    reader = toxicity.Reader(costs, {w: 3.0 for w in ("ass", "shit", "idiot", "loser", "moron")})
+    for text in ("a$$", "what an a$$!", "5h17", "!diot", "iidiioott", "(1d10t!)", "you are a l o s e r", "s t u p i d m o r o n"):
+        assert reader.features(text)[1] == 3.0, text
+    assert reader.features("as long as all will do, see 2019!")[1] == 0.0
+
+
 def test_scores_of_held_out_documents(spark, medium_dir):
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
     for scores, label, least in ((queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.85)):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 
@@ -49,6 +51,23 @@ def test_suggestions_are_related_and_not_yet_bought(spark):
     assert {r["rank"] for r in found if r["customer_id"] == 2} == {1, 2}
 
 
+def test_scores_sum_over_all_related_products(spark):
+    chance = random.Random(4)
+    baskets = {order: set(chance.sample(range(90), 12)) for order in range(120)}
+    bought: dict[int, set[int]] = {}
+    for order, basket in baskets.items():
+        bought.setdefault(order % 40, set()).update(basket)
+    holding = Counter(p for basket in baskets.values() for p in basket)
+    together = Counter((p, q) for basket in baskets.values() for p in basket for q in basket if p != q)
+    want = {}
+    for customer, own in bought.items():
+        scores = {q: sum(together[p, q] / (holding[p] * holding[q]) ** 0.5 for p in own) for q in holding if q not in own}
+        best = sorted(scores, key=lambda q: (-round(scores[q], 9), q))[:10]
+        want |= {(customer, rank): (q, pytest.approx(scores[q])) for rank, q in enumerate(best, 1)}
+    frame = spark.createDataFrame([(o, o % 40, p, None) for o, basket in baskets.items() for p in basket], LINES)
+    assert {(r["customer_id"], r["rank"]): (r["product_id"], r["score"]) for r in buying.recommend_products(frame).collect()} == want
+
+
 def test_stock_at_the_moment_of_each_request(spark):
     def at(day: int, hour: int = 0) -> dt.datetime:
         return dt.datetime(2024, 1, day, hour)

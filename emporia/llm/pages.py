@@ -21,15 +21,63 @@ from emporia.llm.sample_pages import MARK, labelled_pages
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style noscript template title textarea select button iframe svg canvas object math".split())
+#: Elements that hold no markup and no text of the page; they end at the first closing tag of their name.
+RAW = frozenset("script style title textarea iframe".split())
+#: Other elements whose content is not text of the page.
+HIDDEN = frozenset("noscript template select button svg canvas object annotation annotation-xml".split())
 #: Elements that do not end a block.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img "
+    "math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when another one of them begins.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
+def parts(tag: re.Match) -> tuple[str, str, str]:
+    """The slash of a closing tag, the name in lower case and the attributes; empty for comments and declarations."""
+    closing, name, attributes = tag.group(1, 2, 3) if tag.group(2) else tag.group(4, 5, 6)
+    return closing or "", (name or "").lower(), attributes or ""
+
+
+def raw_end(html: str, name: str, at: int) -> int:
+    """Where a raw element ends whose content begins at ``at``.
+
+    Without a closing tag, code runs to the end of the page; other elements
+    are taken to be empty, so that the text after them is kept.
+    """
+    end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+    return end.end() if end else len(html) if name in ("script", "style") else at
+
+
+def hidden_ends(html: str) -> dict[int, int]:
+    """Where each hidden element ends, by the end of its opening tag.
+
+    Elements that end without a closing tag of their own are left out: nobody
+    can tell which of the text after them they were meant to hold.
+    """
+    ends: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []
+    at = 0
+    while tag := TAG.search(html, at):
+        at = tag.end()
+        closing, name, attributes = parts(tag)
+        if name in RAW and not closing:
+            at = raw_end(html, name, at)
+        elif closing:
+            if any(n == name for n, _ in stack):
+                while (last := stack.pop())[0] != name:
+                    pass
+                if name in HIDDEN:
+                    ends[last[1]] = at
+        elif name and name not in INLINE and name not in EMPTY and not (name == "svg" and attributes.endswith("/")):
+            if name in ("button", "select"):  # these cannot hold one another, so an open one has ended
+                stack = [x for x in stack if x[0] != name]
+            stack.append((name, at))
+    return ends
+
+
 def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     """Ancestor features, text and share of linked text of each leaf block, in page order.
 
@@ -41,6 +89,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
     linked, links, at = 0, 0, 0
+    ends: dict[int, int] | None = None
 
     def close_block() -> None:
         nonlocal linked
@@ -59,13 +108,15 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
         if not tag:
             break
         at = tag.end()
-        closing, name, attributes = tag.group(1, 2, 3) if tag.group(2) else tag.group(4, 5, 6)
+        closing, name, attributes = parts(tag)
         if not name:
             continue
-        name = name.lower()
-        if name in HIDDEN and not closing:
-            end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+        if name in RAW:
+            at = at if closing else raw_end(html, name, at)
+        elif name in HIDDEN:
+            if not closing:
+                ends = hidden_ends(html) if ends is None else ends
+                at = ends.get(at, at)
         elif name in INLINE:
             links = max(links + (-1 if closing else 1), 0) if name == "a" else links
         else:

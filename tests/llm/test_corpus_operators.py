@@ -145,6 +145,18 @@ def test_main_text_of_unseen_pages(spark):
     assert sum(map(str.__eq__, got, want)) >= 37 and got[40:42] == ["", ""]
 
 
+def test_unclosed_and_empty_elements_hide_no_other_text():
+    def text(html: str) -> str:
+        return "|".join(t for _, t, _ in pages.blocks(html))
+
+    article = "<article><p>One two</p><p>three</p></article>"
+    for before in ('<svg class="icon"/>', "<div><button>", "<select>", "<object data=x>", "<canvas>", "<textarea>", "<nav><button></nav>"):
+        assert text(before + article) == "One two|three", before
+        assert text(before + article + "<div><button>Share</button><svg><path/></svg></div><p>end") == "One two|three|end", before
+    assert text("<p>a<button>Go <b>on</b></button>b<svg><g><text>x</text></g></svg>c<script>if (a<b) '<p>'</script>d") == "abcd"
+    assert text("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds") == "so x=1 holds"
+
+
 def test_disguised_spellings_are_restored(spark, medium_dir):
     costs = toxicity.character_costs(toxicity.character_counts(spark.createDataFrame([("stupid moron idiot loser " * 5,)], "text string"))).tolist()
     assert [toxicity.restore(w, costs) for w in ("1d10t", "m0r0n", "l.o.s.e.r", "stuuupid")] == ["idiot", "moron", "loser", "stupid"]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from emporia.llm import bpe, licenses, mixture, outliers, pages, quality, repeats, simhash, topk, toxicity
+from emporia.llm import bpe, hashed_bpe, lexical, licenses, mixture, negatives, outliers, pages, quality, repeats, simhash, topk, toxicity
 from emporia.sources.tables import read_table
 
 #: Target weights of the training mixture; sources of a domain and language share alike.
@@ -22,6 +22,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def ranks_path() -> str:
+    """The same vocabulary as tokens with their ranks."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def fold(folds: int) -> Column:
     """The fold of a document: its id's checksum modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -89,3 +94,23 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, base, "labels").where(~held_out))
     scored = toxicity.score(docs.select("doc_id", "text"), model, drop=("text",))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.
+
+    One label in seven is moved on to the next class, as labels from a weak
+    source would be, so that anchors also meet rows of their own kind as negatives.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_negatives(read_table(spark, base, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def rank_token_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Token count and digests of the ids by the ranked vocabulary, and of the bytes decoded from them, per document."""
+    return hashed_bpe.round_trip_digests(read_table(spark, base, "documents"), ranks_path())

@@ -12,12 +12,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from functools import partial
+from hashlib import sha256
 from struct import pack
 
 import ahocorasick
 import numpy as np
 import regex
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from emporia.llm.batches import append_columns
 
@@ -28,8 +29,8 @@ BEFORE_WORD = regex.compile(r" (?=\S)")
 SPACE_RUN = regex.compile(r" \s")
 PUNCTUATION = frozenset(".,;:!?|")
 NEVER = 1 << 40
-#: Encoded words, and tested pairs of tokens, that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 150_000
+#: Encoded words, and tested pairs of tokens, that a task remembers before it starts afresh.
+REMEMBERED_WORDS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -74,6 +75,12 @@ class Encoder:
                 self.automaton.add_word(content.decode("latin-1"), (token, len(content)))
         self.automaton.make_automaton()
         self.words: dict[str, bytes] = {}
+        # All tokens' bytes in a row, with the start and length of each by id.
+        ids = sorted(self.tokens)
+        self.lengths = np.zeros(ids[-1] + 1, np.int64)
+        self.lengths[ids] = [len(self.tokens[i]) for i in ids]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.content = np.frombuffer(b"".join(map(self.tokens.__getitem__, ids)), np.uint8)
 
     def fit(self, left: int, right: int, before: int = NEVER) -> bool:
         """Whether BPE leaves two tokens side by side until the merge of rank ``before``.
@@ -153,24 +160,26 @@ class Encoder:
 
     def decode(self, packed: bytes | None) -> str:
         """Text of packed ids; bytes that are no UTF-8 become replacement characters."""
-        ids = np.frombuffer(packed or b"", "<u4").tolist()
-        return b"".join(map(self.tokens.__getitem__, ids)).decode(errors="replace")
+        ids = np.frombuffer(packed or b"", "<u4")
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+        return self.content[places].tobytes().decode(errors="replace")
 
 
-#: The encoder that this Python worker used last, so that later tasks find its words.
-_encoders: dict[str, Encoder] = {}
+def _each(method: str, vocabulary) -> Callable:
+    one = getattr(Encoder(vocabulary.value), method)
+    return lambda values: [[one(v) for v in values]]
 
 
-def _encoder(name: str, vocabulary) -> Encoder:
-    if name not in _encoders:
-        _encoders.clear()
-        _encoders[name] = Encoder(vocabulary.value)
-    return _encoders[name]
+def _digests(vocabulary) -> Callable:
+    encoder = Encoder(vocabulary.value)
 
+    def digests(texts: list) -> list:
+        rows = [(len(ids) // 4, sha256(ids).hexdigest(), sha256(encoder.decode(ids).encode()).hexdigest()) for ids in map(encoder.encode, texts)]
+        return [*zip(*rows, strict=True)] or [[], [], []]
 
-def _each(method: str, name: str, vocabulary) -> Callable:
-    one = getattr(_encoder(name, vocabulary), method)
-    return lambda values: [[one(v) for v in values]]
+    return digests
 
 
 def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", drop: tuple[str, ...] = ()) -> DataFrame:
@@ -181,21 +190,20 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_
     of an added token becomes that token. Columns to ``drop`` are left out.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(df.sparkSession, tokenizer))
-    return append_columns(df, [text], {ids: T.BinaryType()}, partial(_each, "encode", tokenizer, vocabulary), drop)
+    return append_columns(df, [text], {ids: T.BinaryType()}, partial(_each, "encode", vocabulary), drop)
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``df`` with the text that packed token ids stand for; null ids give an empty text."""
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(df.sparkSession, tokenizer))
-    return append_columns(df, [ids], {text: T.StringType()}, partial(_each, "decode", tokenizer, vocabulary))
+    return append_columns(df, [ids], {text: T.StringType()}, partial(_each, "decode", vocabulary))
 
 
 def round_trip_digests(df: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: number of tokens and digests of its ids and of the text decoded from them."""
-    encoded = encode(df.select("doc_id", "text"), tokenizer, drop=("text",))
-    return decode(encoded, tokenizer).select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Per document: number of tokens and digests of its ids and of the text decoded from them.
+
+    Texts are encoded and decoded in the same pass, so no ids travel.
+    """
+    vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(df.sparkSession, tokenizer))
+    columns = {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()}
+    return append_columns(df.select("doc_id", "text"), ["text"], columns, partial(_digests, vocabulary), drop=("text",))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,19 @@ Rows = list
 MakeFunction = Callable[[], Callable[..., Sequence[Rows]]]
 
 
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` as a task that gives freed memory back to the system when it ends; Python workers live on and would keep it."""
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim:
+            trim(0)
+
+    return run_and_release
+
+
 def append_columns(df: DataFrame, inputs: Sequence[str], outputs: dict[str, T.DataType], make: MakeFunction,
                    drop: Sequence[str] = ()) -> DataFrame:
     """``df`` with the columns ``outputs``, computed batch by batch in Python.
@@ -37,4 +51,4 @@ def append_columns(df: DataFrame, inputs: Sequence[str], outputs: dict[str, T.Da
             arrays = [batch.column(c) for c in kept] + [pa.array(r, t) for r, t in zip(results, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *outputs])
 
-    return carried.mapInArrow(run, schema)
+    return carried.mapInArrow(releasing(run), schema)

@@ -30,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from emporia.llm.batches import releasing
 from emporia.llm.storage import written
 
 U = np.uint64
@@ -308,7 +309,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, text: str = "text", tab
     source = docs.select(*others, F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("__id"), F.col(text).cast("binary").alias("__text"))
     source = source.drop(text)
     table = table or f"packed_{uuid.uuid4().hex}"
-    source.mapInArrow(_pack, "part int, number int, bytes long, rows binary").write.bucketBy(
+    source.mapInArrow(releasing(_pack), "part int, number int, bytes long, rows binary").write.bucketBy(
         int(spark.conf.get("spark.sql.shuffle.partitions")), "part").format("parquet").saveAsTable(table)
     packed = spark.table(table)
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (packed.agg(F.sum("bytes")).first()[0] or 0) // SLOT_TEXT_BYTES)
@@ -323,8 +324,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, text: str = "text", tab
         return packed.join(by_part.hint("shuffle_hash"), "part", "left").select(*packed.columns, own.cast(ANSWERS).alias("answers"), F.lit(step).alias("step"))
 
     for step in (1, 2, 3):
-        asked = with_answers(step - 1).mapInArrow(partial(_ask, min_bytes=min_bytes, slots=slots), "slot int, part int, number int, names binary, ids binary")
-        replies = written(asked.repartition(partitions, "slot").mapInArrow(partial(_reply, step=step), "part int, number int, step int, slot int, bits binary"), "repeats")
+        asked = with_answers(step - 1).mapInArrow(releasing(partial(_ask, min_bytes=min_bytes, slots=slots)), "slot int, part int, number int, names binary, ids binary")
+        replies = written(asked.repartition(partitions, "slot").mapInArrow(releasing(partial(_reply, step=step)), "part int, number int, step int, slot int, bits binary"), "repeats")
         answers = replies if answers is None else answers.union(replies)
 
     schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == text else f for f in docs.select(*others).schema.fields]
@@ -347,7 +348,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, text: str = "text", tab
                        text: pa.array([x.decode(errors="ignore") for x in left], pa.string())}
             yield pa.RecordBatch.from_arrays([results[c] if c in results else rows.column(c) for c in schema.names], names=schema.names)
 
-    return with_answers(3).mapInArrow(finish, schema)
+    return with_answers(3).mapInArrow(releasing(finish), schema)
 
 
 def kept_digests(docs: DataFrame, min_bytes: int = 50) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from emporia.llm.batches import append_columns
+from emporia.llm.batches import append_columns, releasing
 from emporia.llm.components import connected_components
 from emporia.llm.storage import written
 
@@ -173,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
         .select("print", F.xxhash64("m.i", F.col("print").bitwiseAND(F.col("m.mask"))).alias("pattern"))
         .repartition("pattern")
     )
-    edges = dealt.mapInArrow(partial(_links, max_distance=max_distance), "a long, b long")
+    edges = dealt.mapInArrow(releasing(partial(_links, max_distance=max_distance)), "a long, b long")
     groups = connected_components(edges).select(F.col("node").alias("simhash"), F.col("component").alias("simhash_group"))
     return prints.join(groups, "simhash", "left").select(
         *prints.columns, F.coalesce("simhash_group", "simhash").alias("simhash_group"))

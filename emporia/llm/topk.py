@@ -139,20 +139,23 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "embe
     Components count as ``floor(1024 * x)``. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. Null
     ids, null vectors and vectors with null or non-finite components take no
-    part. Shorter vectors are filled up with zeros. Rows with equal ids count
-    once, with the smallest vector.
+    part. Shorter vectors are filled up with zeros. Repeated ids are rows of
+    their own, but none is matched with its own id, and only the smallest
+    vector of a repeated id is a query.
     """
     spark = vectors.sparkSession
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & finite)
-    rows = rows.groupBy("vec_id").agg(F.min(F.col(vector).cast("array<double>")).alias("vector"))
+    rows = vectors.where(F.col("vec_id").isNotNull() & F.col(vector).isNotNull() & finite).select(
+        "vec_id", F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    queries = rows.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    rows = rows.drop("is_query")
     n, width = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     width = max(width, 1)
     shards = max(1, -(-n // SHARD_ROWS), min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // LEAST_SHARD_ROWS)))
     few = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
     sample = spark.sparkContext.broadcast((np.array([r[0] for r in few], np.int64), _matrix([r[1] for r in few], width)))
     dealt = rows.mapInArrow(partial(_pack_shards, shards=shards, width=width), SCHEMA).union(
-        rows.where(is_query).mapInArrow(partial(_pack_queries, shards=shards, width=width, k=k, sample=sample), SCHEMA))
+        queries.mapInArrow(partial(_pack_queries, shards=shards, width=width, k=k, sample=sample), SCHEMA))
     found = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "is_query").mapInArrow(
         partial(_search, width=width, k=k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -1,11 +1,10 @@
 """Order entry and stock: master-data loads, priced orders and inventory reports.
 
-Master tables are Parquet datasets kept as numbered snapshots
-(``<table>/version=<n>``). An upsert writes snapshot ``n + 1`` as the old
-rows whose key the batch does not mention plus the batch's rows (the later
-row in landed order wins within a batch), so reloading the same batch
-leaves the table unchanged. The stock table is append-only. Rows that break
-a required field go to a ``<table>_rejects`` dataset.
+Master tables are kept in slices by key (:mod:`emporia.sources.keyed`). A load
+rewrites only the slices that hold its keys; the later row in landed order wins
+within a batch, and reloading the same batch leaves the table unchanged. The
+stock table is append-only. Rows that break a required field go to a
+``<table>_rejects`` dataset.
 
 Orders are priced in bulk: request items are exploded and joined to the
 product table once, instead of one lookup per item. Order ids are computed
@@ -19,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +26,9 @@ from emporia.operators.keys import assign_consecutive_keys
 from emporia.operators.rows import one_row_per_key
 from emporia.plans.sales import clean_sales
 from emporia.session import materialized, new_run_dir
+from emporia.sources.keyed import COMMITS, IDENTITY, SLICE, read_existing, read_slices, renew_slices, slice_of, table_state, upsert, with_identity
 from emporia.sources.tables import ROW_ORDER, drop_row_order, read_table
 
-VERSION = "version"
-# Suffix of the dataset that lists the committed snapshots of a table.
-COMMITS = "_commits"
 BATCH = "batch_id"
 ATTEMPT = "attempt"
 PENDING = "PENDING"
@@ -50,79 +46,9 @@ def _now_ntz(now: dt.datetime | None) -> Column:
     return F.lit(instant.replace(tzinfo=None)).cast("timestamp_ntz")
 
 
-def _order_of(df: DataFrame) -> Column:
-    if ROW_ORDER in df.columns:
-        return F.col(ROW_ORDER)
-    return F.struct(*[F.col(c) for c in df.columns])
-
-
 # --------------------------------------------------------------------------- table maintenance
 
 
-def current_version(spark: SparkSession, target: str) -> int | None:
-    """Newest committed snapshot number of a versioned table, or ``None`` if there is no table.
-
-    Each finished upsert adds its number to the table's commit record, which
-    Spark writes and reads, so any store that holds the table will do. A
-    snapshot that a failed write left behind is not in the record. A table
-    without a record raises an error, so it is never taken for a new one.
-    """
-    commits = _read_existing(spark, f"{target}{COMMITS}")
-    newest = None if commits is None else commits.agg(F.max(VERSION)).first()[0]
-    if newest is None and _read_existing(spark, target) is not None:
-        raise ValueError(f"{target} holds snapshots, but {target}{COMMITS} names none of them as committed")
-    return newest
-
-
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or ``None`` if there is none or it has no files."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def read_versioned(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest snapshot of a versioned table (partition-pruned), or ``None``."""
-    v = current_version(spark, target)
-    if v is None:
-        return None
-    return spark.read.parquet(target).where(F.col(VERSION) == v).drop(VERSION)
-
-
-def upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    target: str,
-    keys: list[str],
-    columns: list[str],
-    order_by: Column | None = None,
-) -> DataFrame:
-    """Merge ``batch`` into the versioned table at ``target`` by ``keys``; create it if absent.
-
-    Within the batch the last row per key in ``order_by`` order wins; the
-    batch replaces existing rows with the same key. Returns the new snapshot.
-    """
-    latest = one_row_per_key(batch, keys, order_by if order_by is not None else _order_of(batch), keep="last")
-    latest = latest.select(*columns)
-    v = current_version(spark, target)
-    if v is None:
-        merged, nxt = latest, 0
-    else:
-        old = spark.read.parquet(target).where(F.col(VERSION) == v).drop(VERSION).select(*columns)
-        merged, nxt = old.join(latest.select(*keys), keys, "left_anti").unionByName(latest), v + 1
-    return _commit_snapshot(spark, merged, target, nxt)
-
-
-def _commit_snapshot(spark: SparkSession, rows: DataFrame, target: str, version: int) -> DataFrame:
-    """Write ``rows`` as snapshot ``version``, then name it in the commit record; returns the snapshot."""
-    rows.write.mode("overwrite").parquet(f"{target}/{VERSION}={version}")
-    spark.range(1).select(F.lit(version).alias(VERSION)).write.mode("append").parquet(f"{target}{COMMITS}")
-    return spark.read.parquet(target).where(F.col(VERSION) == version).drop(VERSION)
-
-
 def append(batch: DataFrame, target: str) -> None:
     """Append ``batch`` to the table at ``target`` (created if absent); a rerun appends again."""
     batch.write.mode("append").parquet(target)
@@ -175,7 +101,7 @@ def load_products(
 
 
 def apply_product_changes(spark: SparkSession, changes: DataFrame, target: str, batch_id: str) -> DataFrame:
-    """Apply updates and deletes to the product table at ``target``; returns the new snapshot.
+    """Apply updates and deletes to the product table at ``target``; returns the table.
 
     ``changes`` has ``sequence``, ``product_id``, ``action`` ('update' or
     'delete') and ``unit_price``, and takes effect in order of ``sequence``:
@@ -185,10 +111,12 @@ def apply_product_changes(spark: SparkSession, changes: DataFrame, target: str,
     under ``batch_id``. Prices are amounts, so a batch that is applied again
     leaves the table as it is, and the rejects of its first run stay.
     """
-    version = current_version(spark, target)
-    if version is None:
+    state = table_state(spark, target)
+    if state is None:
         raise ValueError(f"there is no product table at {target}")
-    table = spark.read.parquet(target).where(F.col(VERSION) == version).drop(VERSION)
+    own_slice = slice_of(["product_id"], state.slices, F.lit(""))
+    renewed = [r[0] for r in changes.select(F.col("product_id").cast(state.schema["product_id"].dataType)).select(own_slice).distinct().collect()]
+    table = read_slices(spark, target, state, renewed)
     deletes, updates = F.col("action") == "delete", (F.col("action") == "update") & F.col("unit_price").isNotNull()
     valid = F.coalesce(deletes | updates, F.lit(False))
     net = changes.where(valid).groupBy("product_id").agg(
@@ -196,14 +124,15 @@ def apply_product_changes(spark: SparkSession, changes: DataFrame, target: str,
         F.max_by("unit_price", F.when(updates, F.col("sequence"))).alias("new_price"),
     )
     rejects = f"{target}_change_rejects/{BATCH}={batch_id}"
-    if _read_existing(spark, rejects) is None:
+    if read_existing(spark, rejects) is None:
         held = net.join(table.select("product_id"), "product_id", "left_semi").select("product_id", "deleted_at", F.lit(True).alias("held"))
         late = F.col("sequence") > F.col("deleted_at")
         applied = valid & F.coalesce("held", F.lit(False)) & ~F.coalesce(late, F.lit(False))
         changes.join(held, "product_id", "left").where(~applied).select(*changes.columns).write.mode("overwrite").parquet(rejects)
     changed = table.join(net, "product_id", "left").where(F.col("deleted_at").isNull())
     changed = changed.withColumn("unit_price", F.coalesce("new_price", "unit_price")).select(*table.columns)
-    return _commit_snapshot(spark, changed, target, version + 1)
+    placed = with_identity(changed, ["product_id"], table.columns).withColumn(SLICE, slice_of(["product_id"], state.slices)).drop(IDENTITY)
+    return renew_slices(spark, placed, target, state, state.slices, renewed)
 
 
 def load_warehouses(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
@@ -307,7 +236,7 @@ def write_orders(orders: DataFrame, items: DataFrame, root: str, batch_id: str)
     spark, attempt = orders.sparkSession, f"a{uuid.uuid4().hex}"
     items.write.parquet(f"{root}/order_items/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
     orders.write.parquet(f"{root}/orders/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
-    commits = _read_existing(spark, f"{root}/orders{COMMITS}")
+    commits = read_existing(spark, f"{root}/orders{COMMITS}")
     number = 0 if commits is None else commits.where(F.col(BATCH) == batch_id).count()
     record = spark.createDataFrame([(batch_id, attempt, number)], f"{BATCH} string, {ATTEMPT} string, number bigint")
     record.write.mode("append").parquet(f"{root}/orders{COMMITS}")

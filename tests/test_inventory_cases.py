@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from emporia.plans import inventory
+from emporia.sources import keyed
 
 NOW = dt.datetime(2024, 6, 30, 12, 0)
 PRODUCT_SCHEMA = (
@@ -129,10 +130,10 @@ def test_upsert_skips_an_uncommitted_snapshot(spark, scratch):
     target = f"{scratch}/warehouses"
     inventory.load_warehouses(spark, batch, target)
     os.makedirs(f"{target}/version=7".replace("file:", ""), exist_ok=True)  # as a crashed write would leave it
-    assert inventory.current_version(spark, target) == 0
+    assert keyed.current_version(spark, target) == 0
     again = inventory.load_warehouses(spark, batch, target)
     assert [tuple(r) for r in again.collect()] == [(1, "W1", "L1")]
-    assert inventory.current_version(spark, target) == 1
+    assert keyed.current_version(spark, target) == 1
 
 
 def test_utilization_matches_a_direct_computation(spark):

@@ -1,8 +1,9 @@
 """Table profiles: shapes, means, maxima, describe tables and quantiles.
 
-Every profile is one aggregate pass over the table (partial aggregates on
+Most profiles are one aggregate pass over the table (partial aggregates on
 each partition, merged after a single small shuffle); the one-row result is
-then turned into one row per column with ``inline``.
+then turned into one row per column with ``inline``. Exact quartiles and
+distinct counts take more passes, but no task ever holds all values of a column.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
+
+from emporia.operators.quantiles import exact_quantiles
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -77,26 +80,16 @@ def describe_basic(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return row.select(F.inline(rows))
 
 
-def _quartiles(c: str, interpolation: str):
-    if interpolation == "linear":
-        return F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75])
-    if interpolation == "nearest":
-        quoted = f"CAST(`{c}` AS DOUBLE)"
-        return F.array(
-            *[F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {quoted})") for q in (0.25, 0.5, 0.75)]
-        )
-    raise ValueError(f"unknown interpolation {interpolation!r}")
-
-
 def describe_full(df: DataFrame, columns: Sequence[str] | None = None, interpolation: str = "linear") -> DataFrame:
     """Per numeric column: count, null count, mean, sample std, min, quartiles, max.
 
     With ``interpolation="linear"`` quartiles interpolate between the two
-    nearest ranks (position ``q * (count - 1)``), using Spark's exact
-    ``percentile``; with ``"nearest"`` they are actual values of the column
-    (``percentile_disc``).
+    nearest ranks (position ``q * (count - 1)``); with ``"nearest"`` they are
+    actual values of the column. Quartiles are exact and are computed at once,
+    see :mod:`emporia.operators.quantiles`.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
+    quartiles = exact_quantiles(df, cols, (0.25, 0.5, 0.75), interpolation)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -106,7 +99,6 @@ def describe_full(df: DataFrame, columns: Sequence[str] | None = None, interpola
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"),
-            _quartiles(c, interpolation).alias(f"q{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
     row = df.agg(*aggs)
@@ -119,9 +111,9 @@ def describe_full(df: DataFrame, columns: Sequence[str] | None = None, interpola
                 F.col(f"m{i}").alias("mean"),
                 F.col(f"s{i}").alias("std"),
                 F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("p25"),
-                F.col(f"q{i}")[1].alias("p50"),
-                F.col(f"q{i}")[2].alias("p75"),
+                F.lit(quartiles[c][0]).cast("double").alias("p25"),
+                F.lit(quartiles[c][1]).cast("double").alias("p50"),
+                F.lit(quartiles[c][2]).cast("double").alias("p75"),
                 F.col(f"hi{i}").alias("max"),
             )
             for i, c in enumerate(cols)
@@ -130,6 +122,29 @@ def describe_full(df: DataFrame, columns: Sequence[str] | None = None, interpola
     return row.select(F.inline(rows))
 
 
+def describe_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per text column: count, null count, exact number of distinct values, first and last value by code point.
+
+    All columns are counted together, value by value, so a frequent value
+    shrinks to one row per partition before anything moves, and the distinct
+    values of a column are spread over all tasks.
+    """
+    cols = list(columns) if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    if not cols:
+        schema = "column_name string, count long, null_count long, distinct_count long, min_value string, max_value string"
+        return df.sparkSession.createDataFrame([], schema)
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column"), F.col(f"`{c}`").alias("value")) for i, c in enumerate(cols)])))
+    counted = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    nulls = F.col("value").isNull()
+    profile = counted.groupBy("column").agg(
+        F.sum(F.when(~nulls, F.col("n"))).alias("count"), F.sum(F.when(nulls, F.col("n"))).alias("null_count"), F.count("value").alias("distinct_count"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    named = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "column int, column_name string")
+    zero = F.lit(0).cast("bigint")
+    return named.join(profile, "column", "left").select(
+        "column_name", *[F.coalesce(c, zero).alias(c) for c in ("count", "null_count", "distinct_count")], "min_value", "max_value")
+
+
 def approx_quantiles(
     sources: Sequence[tuple[str, DataFrame, str]],
     quantiles: Sequence[float] = (0.25, 0.5, 0.75),

@@ -46,6 +46,7 @@ CASES = [
     (taxi.column_max_report, taxi_sql.COLUMN_MAX),
     (taxi.trip_rebalance, taxi_sql.TRIP_REBALANCE),
     (profiling.table_shape_report, taxi_sql.TABLE_SHAPE),
+    (profiling.text_column_profile, profiling.TEXT_COLUMN_PROFILE),
     (inventory.supplier_load, inventory_sql.SUPPLIER_LOAD),
     (inventory.product_load, inventory_sql.PRODUCT_LOAD),
     (inventory.warehouse_load, inventory_sql.WAREHOUSE_LOAD),

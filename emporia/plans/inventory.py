@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -487,7 +488,8 @@ def loaded_products(spark: SparkSession, base: str) -> DataFrame:
     return _loaded_products(spark, base)
 
 
-def _loaded_customers(spark: SparkSession, base: str) -> DataFrame:
+def loaded_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The customer table as loaded from the landed registrations into an empty target."""
     shoppers = read_table(spark, base, "shoppers", with_row_order=True)
     return one_row_per_key(shoppers, ["customer_id"], F.col(ROW_ORDER), keep="last").select(*CUSTOMER_COLUMNS)
 
@@ -542,7 +544,7 @@ def top_selling_products_report(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_order_summary_report(spark: SparkSession, base: str) -> DataFrame:
     orders, _ = create_orders(read_table(spark, base, "order_requests"), _loaded_products(spark, base))
-    return customer_order_summary(orders, _loaded_customers(spark, base))
+    return customer_order_summary(orders, loaded_customers(spark, base))
 
 
 def inventory_order_run(spark: SparkSession, base: str) -> DataFrame:

@@ -621,6 +621,24 @@ def run_sales_etl_repair_csv(spark: SparkSession, sales: str, customers: str, pr
     return repair_sales_job(*sources, dst)
 
 
+def final_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The strict job's main output: cleaned, enriched and stamped lines."""
+    return add_audit_columns(to_double(enrich(sales, customers, products, STRICT), STRICT_AMOUNTS), now=now or dt.datetime.now(dt.timezone.utc))
+
+
+def exact_amounts(final: DataFrame) -> DataFrame:
+    """Written final sales with exact decimal amounts again; they were rounded to cents."""
+    return final.withColumns({c: F.col(c).cast(SUM_DECIMAL) for c in STRICT_AMOUNTS})
+
+
+# Reports that the strict job computes from its written final sales.
+STRICT_REPORTS = {
+    "customer_segments": segment_customers,
+    "monthly_sales_summary": monthly_summary,
+    "inventory_analysis": product_movement,
+}
+
+
 def strict_sales_job(
     sales: DataFrame, customers: DataFrame, products: DataFrame, dst: str, now: dt.datetime | None = None
 ) -> dict[str, str]:
@@ -638,16 +656,10 @@ def strict_sales_job(
     instant = now or dt.datetime.now(dt.timezone.utc)
     root = dst.rstrip("/")
     paths = {"final_sales_data": f"{root}/final_sales_data"}
-    final = add_audit_columns(to_double(enrich(sales, customers, products, STRICT), STRICT_AMOUNTS), now=instant)
-    write_parquet(final, paths["final_sales_data"])
-    written = spark.read.parquet(paths["final_sales_data"])
-    enriched = written.withColumns({c: F.col(c).cast(SUM_DECIMAL) for c in STRICT_AMOUNTS})
-    outputs = {
-        "customer_segments": segment_customers(enriched, STRICT),
-        "monthly_sales_summary": monthly_summary(enriched),
-        "inventory_analysis": product_movement(enriched, STRICT),
-        "top_products": top_products_by_category(enriched),
-    }
+    write_parquet(final_sales(sales, customers, products, instant), paths["final_sales_data"])
+    enriched = exact_amounts(spark.read.parquet(paths["final_sales_data"]))
+    outputs = {name: report(enriched) for name, report in STRICT_REPORTS.items()}
+    outputs["top_products"] = top_products_by_category(enriched)
     for name, df in outputs.items():
         paths[name] = f"{root}/{name}"
         write_parquet(df, paths[name])

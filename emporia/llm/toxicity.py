@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from emporia.llm.batches import append_columns
+from emporia.llm.batches import append_columns, releasing
 from emporia.llm.labelled import fit_logistic, sample_labelled
 from emporia.llm.storage import written
 
@@ -40,13 +40,16 @@ SILENT = "".join(c for c in OUTER if c not in LOOKS_LIKE)
 ENDINGS = SILENT + "!"
 #: A word may be disguised if it holds anything but letters, or a letter twice in a row.
 DISGUISED = re.compile(r"[\W\d_]|(\w)\1")
-REPEATED = re.compile(r"(.)\1")
+REPEATED, REPEATS = re.compile(r"(.)\1"), re.compile(r"(.)\1+")
+NO_LETTER = re.compile(r"[^a-z]")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 #: 0 stands for everything that is no letter from a to z.
 ALPHABET = 27
 CLASSES = bytes(c - 96 if 97 <= c <= 122 else 0 for c in range(256))
 REMEMBERED_WORDS = 200_000
 PREFIXES = (4, 5, 6)
+#: A beginning is shorter in outline where letters repeat or are none.
+BEGINNINGS = [slice(n) for n in range(max(PREFIXES) + 1)]
 #: Cost of reading a repeated letter once, of reading a character as another letter, and of ending a word between single letters.
 DROP_REPEAT, REPLACE, BREAK = 1.0, 0.5, 1.5
 
@@ -63,7 +66,7 @@ def character_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], names=["gram", "n"])
 
-    grams = docs.select(text).mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = docs.select(text).mapInArrow(releasing(run), "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counts = np.zeros(ALPHABET**3)
     for gram, n in grams.collect():  # at most 27^3 rows
         counts[gram] = n
@@ -108,14 +111,39 @@ def restore(word: str, costs: list, drop_repeats: bool = True) -> str:
     return "".join(reversed(letters))
 
 
+#: Letters that share a sign are alike, so that a disguised word and all its readings have one outline.
+ALIKE = str.maketrans({sign: letters[0] for sign, letters in LOOKS_LIKE.items()} | {"l": "i"})
+
+
+def outline(word: str) -> str:
+    """What a word and each of its readings have in common: letters by likeness, none twice in a row."""
+    return REPEATS.sub(r"\1", NO_LETTER.sub("", word.translate(ALIKE)))
+
+
 @dataclass
 class Reader:
-    """Reads texts as words, with disguised spellings restored, and remembers the words it has met."""
+    """Reads texts as words, with disguised spellings restored, and remembers the words it has met.
+
+    With ``weights``, only words whose outline fits a weighted term are restored; no other reading can have a weight.
+    """
 
     costs: list
-    weights: dict[str, float] = field(default_factory=dict)
+    weights: dict[str, float] | None = None
     readings: dict[str, float] = field(default_factory=dict)
     restored: dict[str, set[str]] = field(default_factory=dict)
+    outlines: set[str] = field(default_factory=set)
+    beginnings: set[str] = field(default_factory=set)
+
+    def __post_init__(self) -> None:
+        for term in self.weights or ():
+            (self.beginnings if term[-1:] == "~" else self.outlines).add(outline(term))
+
+    def may_weigh(self, word: str) -> bool:
+        """Whether a word or one of its readings may be or begin like a weighted term."""
+        if self.weights is None:
+            return True
+        found = outline(word)
+        return found in self.outlines or not self.beginnings.isdisjoint(map(found.__getitem__, BEGINNINGS))
 
     def restorations(self, word: str) -> set[str]:
         """What a word may stand for, with its outer characters read as letters or as punctuation."""
@@ -123,7 +151,7 @@ class Reader:
             if len(self.restored) >= REMEMBERED_WORDS:
                 self.restored.clear()
             starts = {word.lstrip(SILENT), word.lstrip(OUTER)}
-            spellings = {w for s in starts for w in (s.rstrip(SILENT), s.rstrip(ENDINGS), s.rstrip(OUTER)) if DISGUISED.search(w)}
+            spellings = {w for s in starts for w in (s.rstrip(SILENT), s.rstrip(ENDINGS), s.rstrip(OUTER)) if DISGUISED.search(w) and self.may_weigh(w)}
             # A letter or sign that stands twice may be meant twice.
             self.restored[word] = {restore(w, self.costs) for w in spellings} | {restore(w, self.costs, False) for w in spellings if REPEATED.search(w)}
         return self.restored[word]
@@ -141,7 +169,11 @@ class Reader:
 
     def weigh(self, word: str) -> float:
         """The largest weight of a word's terms; 0 if none has one."""
-        weight = max((self.weights.get(t, 0.0) for t in self.terms(word)), default=0.0)
+        core = word.strip(OUTER)
+        if core == word.strip(SILENT) and not self.may_weigh(core):
+            weight = 0.0
+        else:
+            weight = max(((self.weights or {}).get(t, 0.0) for t in self.terms(word)), default=0.0)
         if len(self.readings) >= REMEMBERED_WORDS:
             self.readings.clear()
         self.readings[word] = weight
@@ -176,17 +208,22 @@ def term_counts(sample: DataFrame, costs: list) -> DataFrame:
                      *[pa.array([counts[half, y][t] for t in terms], pa.int64()) for y in (1, 0)]],
                     names=["term", "half", "toxic", "clean"])
 
-    return (sample.select("text", F.col("label").cast("int"), "half").mapInArrow(run, "term string, half int, toxic long, clean long")
+    return (sample.select("text", F.col("label").cast("int"), "half").mapInArrow(releasing(run), "term string, half int, toxic long, clean long")
             .groupBy("term", "half").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def term_weights(counts: DataFrame, totals: dict[int, int], size: int) -> dict[str, float]:
-    """Log odds of the terms that toxic documents use more than clean ones, at most ``size`` of them."""
-    odds = F.log((F.col("toxic") + 0.1) / (totals.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (totals.get(0, 0) + 1))
+def term_weights(counts: DataFrame, totals: dict[int, int]) -> dict[str, float]:
+    """Log odds of the terms that toxic documents surely use more than clean ones.
+
+    Two standard errors are taken off before a term's odds are judged, so words
+    that two toxic documents share by chance are left out. The labelled sample
+    bounds the number of terms.
+    """
+    toxic, clean = F.col("toxic") + 0.1, F.col("clean") + 0.5
+    odds = F.log(toxic / (totals.get(1, 0) + 1)) - F.log(clean / (totals.get(0, 0) + 1))
     rows = (
         counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("toxic >= 2").withColumn("odds", odds).where("odds > 1.5")
-        .orderBy(F.desc(F.col("odds") * F.log("toxic")), "term").limit(size)
+        .where("toxic >= 2").withColumn("odds", odds).where(odds - 2 * F.sqrt(1 / toxic + 1 / clean) > 1.0)
     )
     return {r["term"]: r["odds"] for r in rows.collect()}
 
@@ -198,7 +235,7 @@ class ToxicityModel:
     logistic: np.ndarray
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 20_000, terms: int = 20_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 20_000) -> ToxicityModel:
     """Train on at most ``rows`` labelled documents; the character model counts all of ``docs``.
 
     Each half of the sample is read with term weights from the other half,
@@ -212,16 +249,16 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 20
     counts = written(term_counts(sample, costs), "terms")
     shown = []
     for half in (0, 1):
-        weights = term_weights(counts.where(F.col("half") != half), {y: totals.get((1 - half, y), 0) for y in (0, 1)}, terms)
+        weights = term_weights(counts.where(F.col("half") != half), {y: totals.get((1 - half, y), 0) for y in (0, 1)})
         # At most `rows` rows of five numbers reach the driver.
         shown += with_features(sample.where(F.col("half") == half), costs, weights, ("text",)).select("label", "features").collect()
-    weights = term_weights(counts, {y: totals.get((0, y), 0) + totals.get((1, y), 0) for y in (0, 1)}, terms)
+    weights = term_weights(counts, {y: totals.get((0, y), 0) + totals.get((1, y), 0) for y in (0, 1)})
     x = np.array([r["features"] for r in shown], float).reshape(-1, 4)
     return ToxicityModel(costs, weights, fit_logistic(x, np.array([r["label"] for r in shown], float)))
 
 
 def with_features(docs: DataFrame, costs: list, weights: dict[str, float], drop: tuple[str, ...] = ()) -> DataFrame:
-    """``docs`` with the features of each whole text; the tables sent to tasks are bounded by the lexicon's size."""
+    """``docs`` with the features of each whole text; the tables sent to tasks are bounded by the labelled sample."""
     model = docs.sparkSession.sparkContext.broadcast((costs, weights))
 
     def make():

@@ -137,6 +137,12 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert [tuple(r) for r in found] == want
 
 
+def test_rows_with_repeated_ids_are_all_found(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [0.5, 2.0]), (1, [0.25, 0.5]), (2, [0.0, 1.0])]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()
+    assert [(r["rank"], r["vec_id"], r["score"] >> 10) for r in sorted(found)] == [(1, 1, 2048), (2, 2, 1024), (3, 1, 512)]
+
+
 def test_main_text_of_unseen_pages(spark):
     shown = labelled_pages(40, seed=77)
     want = [" ".join(t.lstrip(MARK) for _, t, _ in pages.blocks(p) if t.startswith(MARK)) for p in shown]
@@ -172,6 +178,30 @@ def test_disguised_insults_are_weighed_like_plain_ones(spark, medium_dir):
     assert reader.features("as long as all will do, see 2019!")[1] == 0.0
 
 
+def test_words_are_passed_over_only_if_no_reading_has_weight():
+    # The disguised spellings are made up for the test.
+    chance, costs = random.Random(2), np.random.default_rng(1).random((27, 27, 27)).tolist()
+    weights = {"idiot": 2.0, "loser": 2.5, "lilly": 1.5, "idio~": 1.9, "wort~": 2.2, "é@é@~": 3.0}
+    quick, thorough = toxicity.Reader(costs, weights), toxicity.Reader(costs, weights)
+    thorough.may_weigh = lambda word: True
+    found = set()
+    for _ in range(2000):
+        letters = [chance.choice([c, c * 2, c + chance.choice("-._é*!"), {"i": "1", "l": "|", "o": "0", "s": "$"}.get(c, c)]) for c in chance.choice(["idiot", "loser", "worth", "lilt"])]
+        word = chance.choice(["", "$", "!", "(", "é@é@"]) + "".join(letters) + chance.choice(["", "!", ")"])
+        assert quick.weigh(word) == thorough.weigh(word), word
+        found.add(quick.weigh(word))
+    assert len(found) > 3
+
+
+def test_token_digests_are_those_of_the_encoded_and_decoded_texts(spark, docs, empty):
+    path = queries.tokenizer_path()
+    decoded = {r["doc_id"]: r for r in bpe.decode(bpe.encode(docs, path), path).collect()}
+    for row in bpe.round_trip_digests(docs, path).collect():
+        ids, text = decoded[row["doc_id"]]["token_ids"], decoded[row["doc_id"]]["decoded"].encode()
+        assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest())
+    assert bpe.round_trip_digests(empty, path).count() == 0
+
+
 def test_scores_of_held_out_documents(spark, medium_dir):
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
     for scores, label, least in ((queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.85)):

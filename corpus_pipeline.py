@@ -1,16 +1,18 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a training corpus.
 
 Each stage takes all that the stage before it kept and writes its result as
-Parquet, so a failed run can go on from the last finished stage.
+Parquet. A ledger lists the finished stages, so a run that stopped goes on from
+the last of them when it is started again in the same folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from emporia.ledger import Ledger, inputs_digest
 from emporia.llm import bpe, mixture, repeats, simhash, toxicity
 from emporia.llm.queries import MIXTURE_LEVELS, MIXTURE_WEIGHTS, fold, source_domain, tokenizer_path
-from emporia.llm.storage import written
+from emporia.session import new_run_dir
 from emporia.sources.tables import read_table
 
 #: Share of the corpus that the mixture keeps; the rest comes from sources above their weight.
@@ -54,9 +56,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder."""
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """All stages over the documents of a data folder; ``root`` keeps their results, by default in a new folder."""
+    ledger, made_from = Ledger(spark, root or new_run_dir(spark, "corpus")), inputs_digest(spark, sf_dir, ("documents", "labels"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = ledger.output(name.replace(" ", "-"), made_from, lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
     return docs

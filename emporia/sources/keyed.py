@@ -2,7 +2,7 @@
 
 A row's key decides the slice that it belongs to. A load reads and rewrites only
 the slices that hold keys of its batch; the files of all others stay as they
-are. Each load writes a folder of its own, ``<table>/version=<n>/slice=<s>``,
+are. Each load writes a folder of its own, ``<table>/__version=<n>/__slice=<s>``,
 and then a record in ``<table>_commits`` that says which slices it renewed, so
 readers see a load as a whole or not at all.
 
@@ -26,7 +26,7 @@ from emporia.operators.rows import one_row_per_key
 from emporia.session import materialized
 from emporia.sources.tables import ROW_ORDER
 
-VERSION, SLICE = "version", "slice"
+VERSION, SLICE = "__version", "__slice"
 # Suffix of the dataset that records the committed loads of a table.
 COMMITS = "_commits"
 # Rows that a slice should hold. A table that outgrows its slices fourfold gets more of them.

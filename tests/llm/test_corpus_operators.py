@@ -216,6 +216,27 @@ def test_corpus_drops_every_document_that_counts_as_toxic(spark, medium_dir, mon
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
 
 
+def test_corpus_run_goes_on_from_the_last_finished_stage(spark, small_dir, scratch, monkeypatch):
+    calls = []
+
+    def stage(name: str, works: bool = True):
+        def keep_half(spark, docs, base):
+            calls.append(name)
+            if not works:
+                raise OSError("stopped")
+            return docs.where(F.col("doc_id") % 2 ** len(set(calls)) == 0)
+
+        return name, keep_half
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first stage"), stage("second", works=False)])
+    with pytest.raises(RuntimeError, match="second"):
+        corpus_pipeline.run(spark, small_dir, scratch)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first stage"), stage("second")])
+    kept = corpus_pipeline.run(spark, small_dir, scratch)
+    assert calls == ["first stage", "second", "second"]
+    assert kept.count() == spark.read.parquet(f"{small_dir}/documents.parquet").where("doc_id % 4 = 0").count()
+
+
 def test_empty_tables_and_clashing_columns(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model, poor = toxicity.fit(docs, labels), quality.fit(docs, labels)

@@ -1,9 +1,9 @@
-"""Removal of long passages that an earlier document already holds, by distributed prefix doubling.
+"""Removal of long passages that an earlier document already holds.
 
-As in the construction of a suffix array, a position is named by the bytes
-that follow it, and the name for twice as many bytes is the pair of two names
-at a growing offset. A suffix array sorts all positions in every step. Here
-only positions that are still shared go on:
+As in prefix doubling, a position is named by the bytes that follow it, and
+the name for twice as many bytes is made of two names at a growing offset.
+Prefix doubling sorts all positions in every step. Here tasks double the names
+on their own, and only positions that are still shared are compared:
 
 1. Every window of ``min_bytes`` bytes is filed under the smallest 24-byte
    name in it. Equal windows have equal smallest names, so Spark compares

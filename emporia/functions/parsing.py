@@ -73,9 +73,15 @@ def iso_timestamp(c: Column | str) -> Column:
 
 
 def timestamp_from_formats(c: Column | str, formats: list[str]) -> Column:
-    """The first of ``formats`` that parses the text, as TIMESTAMP_NTZ; NULL if none does."""
-    c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])
+    """The first of ``formats`` that parses the text, as TIMESTAMP_NTZ; NULL if none does.
+
+    Texts are read as UTC and counted from the epoch, so hours that the
+    session's time zone skips or repeats come out as written.
+    """
+    utc = F.concat(_col(c), F.lit(" +0000"))
+    instant = F.coalesce(*[F.try_to_timestamp(utc, F.lit(f"{f} Z")) for f in formats])
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -50,15 +50,14 @@ def demand_forecast(clean_lines: DataFrame, products: DataFrame | None = None, h
     and ``trend_per_month`` (fitted slope).
     """
     monthly = monthly_units(clean_lines)
-    last = monthly.select(F.max("m")).scalar()
     sums = monthly.groupBy("product_id").agg(
         F.min("m").alias("first"),
         F.sum("units").alias("sy"),
         F.sum(F.col("units") * F.col("m")).alias("sty"),
-    )
+    ).withColumn("last", monthly.select(F.max("m")).scalar())
     # Months are numbered from the product's first month of sales (t = 0, 1, ...),
     # so the sum of units times t is the sum of units times m minus first * sum of units.
-    f = F.col("first")
+    f, last = F.col("first"), F.col("last")
     n = (last - f + 1).cast("double")
     t_max = n - 1
     st = _sum_to(t_max)
@@ -71,7 +70,8 @@ def demand_forecast(clean_lines: DataFrame, products: DataFrame | None = None, h
         n.alias("n"),
         slope.alias("slope"),
         ((F.col("sy") - slope * st) / n).alias("intercept"),
-        f.alias("first"),
+        "first",
+        "last",
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     t = (last - F.col("first") + F.col("step")).cast("double")

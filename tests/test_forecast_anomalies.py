@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from emporia.plans.anomalies import flag_series
-from emporia.plans.forecast import demand_forecast
+from emporia.plans.forecast import demand_forecast, demand_forecast_report
 
 ROWS = [
     (1, dt.date(2023, 1, 5), 10),
@@ -84,3 +84,8 @@ def test_phone_session_figures(spark):
     assert ("hours_by_age", "18") not in figs
     assert figs[("cohort_mean_age", "age")] == pytest.approx(sum(cohort) / len(cohort))
     assert figs[("describe_null_count", "age")] == 1
+
+
+def test_forecast_reads_the_lines_at_most_twice(spark, small_dir):
+    plan = demand_forecast_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3  # the lines for the sums and for the last month, and the products

@@ -82,3 +82,15 @@ def test_timestamp_formats(spark):
     got = _one(spark, ["2024-01-05 10:00:00", "05/01/2024 10:00", "bad"],
                lambda c: parsing.timestamp_from_formats(c, ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"]))
     assert got == [dt.datetime(2024, 1, 5, 10, 0), dt.datetime(2024, 1, 5, 10, 0), None]
+
+
+def test_explicit_formats_do_not_depend_on_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    texts = ["2022-03-13 02:30:00", "2022-11-06 01:30:00", "13/03/2022 02:30", "1969-12-31 23:59:59", "nothing", None]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        parsed = parsing.timestamp_from_formats("t", ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"])
+        found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parsed.cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == ["2022-03-13 02:30:00", "2022-11-06 01:30:00", "2022-03-13 02:30:00", "1969-12-31 23:59:59", None, None]

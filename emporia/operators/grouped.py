@@ -18,8 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.money import exact_mean
+from emporia.operators.keys import assign_consecutive_keys
 from emporia.session import materialized
 
+# Distinct values of a group that one task sorts at most to rank them.
+SORTED_BY_ONE_TASK = 1_000_000
+
 
 def _null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     renamed = other
@@ -56,12 +60,20 @@ def with_dense_rank_desc(df: DataFrame, value: str, by: Sequence[str], alias: st
     """Descending dense rank of ``value`` within ``by``; a NULL value gets a NULL rank and takes none.
 
     Equal values share a rank with no gaps. Only the distinct non-NULL
-    ``(by, value)`` pairs are ranked, then joined back to the rows.
+    ``(by, value)`` pairs are ranked, then joined back to the rows. If a group
+    has too many of them for one task, many tasks number them in ascending
+    order, and a value's rank is its distance from the last number of its group.
     """
-    values = df.select(*by, value).where(F.col(value).isNotNull()).dropDuplicates()
-    w = Window.partitionBy(*by).orderBy(F.col(value).desc())
-    ranked = materialized(values.withColumn(alias, F.dense_rank().over(w)), "ranks")
-    return _null_safe_join(df, ranked, list(by) + [value])
+    values = materialized(df.select(*by, value).where(F.col(value).isNotNull()).dropDuplicates(), "rank_values")
+    largest = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if largest <= SORTED_BY_ONE_TASK:
+        ranked = values.withColumn(alias, F.dense_rank().over(Window.partitionBy(*by).orderBy(F.col(value).desc())))
+    else:
+        numbered = assign_consecutive_keys(values, "_number", [*by, value])
+        ends = numbered.groupBy(*by).agg(F.max("_number").alias("_end"))
+        rank = (F.col("_end") - F.col("_number") + 1).cast("int")
+        ranked = _null_safe_join(numbered, ends, by).select(*by, value, rank.alias(alias))
+    return _null_safe_join(df, ranked, [*by, value])
 
 
 def with_table_value(df: DataFrame, value: Column, alias: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Table-wide statistics used to fill missing values.
 
-Each statistic is a scalar subquery of the same plan: one small aggregate
-whose single value the main scan reads. Nothing is collected to the driver
-and no window spans the whole table.
+The mean is a scalar subquery of the same plan: one small aggregate whose
+single value the main scan reads. The median is found at once, by narrowing a
+range around it, so no task ever holds all values of the column.
 """
 
 from __future__ import annotations
@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.money import exact_mean
+from emporia.operators.quantiles import exact_quantiles
 
 
 def median_of(df: DataFrame, column: str) -> Column:
-    """Exact median of the non-NULL values (mean of the two middle values when even).
+    """Exact median of the non-NULL values (mean of the two middle values when even); NULL if there are none.
 
-    Spark's exact percentile keeps one counter per distinct value, which
-    suits columns with a bounded set of values (counts, quantities).
+    Reads ``column`` a few times, so ``df`` should be a stored table.
     """
-    return df.select(F.median(F.col(column).cast("double"))).scalar()
+    return F.lit(exact_quantiles(df, [column], [0.5])[column][0]).cast("double")
 
 
 def mean_of(df: DataFrame, column: str) -> Column:

@@ -48,6 +48,16 @@ def dedup_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return df.select(*columns).dropDuplicates()
 
 
+def count_values(df: DataFrame, column: str) -> Column:
+    """Number of distinct non-NULL values of ``column``, as a scalar subquery.
+
+    Counted by itself: an aggregate with several distinct counts copies every
+    row once for each of them. Left joins that only add other columns drop out
+    of the subquery's plan.
+    """
+    return df.select(column).distinct().agg(F.count(column)).scalar()
+
+
 def one_row_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Column | str, keep: str = "first"
 ) -> DataFrame:

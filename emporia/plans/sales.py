@@ -46,7 +46,6 @@ from emporia.functions.money import (
     STRICT_TIERS,
     SUM_DECIMAL,
     WIDE_DECIMAL,
-    exact_mean,
     tier,
 )
 from emporia.functions.parsing import (
@@ -58,7 +57,8 @@ from emporia.functions.parsing import (
     iso_date_midnight,
 )
 from emporia.functions.text import clean_person_name, strip_whitespace
-from emporia.operators.rows import dedup_rows, one_row_per_key
+from emporia.operators.impute import mean_of, median_of
+from emporia.operators.rows import count_values, dedup_rows, one_row_per_key
 from emporia.session import materialized, new_run_dir
 from emporia.sources.csv import apply_text_schema, csv_reader, read_csv_by_name, read_csv_typed, write_csv
 from emporia.sources.parquet import write_parquet
@@ -171,14 +171,13 @@ def clean_sales(raw: DataFrame, profile: str = STRICT) -> DataFrame:
             ),
             "distinct_sales",
         )
-        stats = lines.select(F.struct(F.median("quantity").alias("q"), exact_mean(F.col("price")).alias("p"))).scalar()
-        repaired = lines.withColumn("_stats", stats).withColumns(
+        repaired = lines.withColumns(
             {
-                "quantity": F.coalesce(F.col("quantity"), F.col("_stats.q")),
-                "price": F.coalesce(F.col("price"), F.col("_stats.p")),
+                "quantity": F.coalesce(F.col("quantity"), median_of(lines, "quantity")),
+                "price": F.coalesce(F.col("price"), mean_of(lines, "price")),
             }
         )
-        return repaired.drop("_stats").where((F.col("quantity") > 0) & (F.col("price") > 0))
+        return repaired.where((F.col("quantity") > 0) & (F.col("price") > 0))
     raise ValueError(f"unknown profile {profile!r}")
 
 
@@ -366,10 +365,14 @@ def sales_kpis(enriched: DataFrame, profile: str = STRICT) -> DataFrame:
         top = top_category(enriched).select("top_category").scalar()
         return enriched.agg(
             F.coalesce(F.bround(F.sum(net), _CENT), F.lit(0)).cast("double").alias("total_sales"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("total_customers"),
             F.bround(F.try_divide(F.sum(net), F.count(net)), _CENT).cast("double").alias("average_order_value"),
-        ).withColumn("top_category", top)
+        ).select(
+            "total_sales",
+            count_values(enriched, "order_id").alias("total_orders"),
+            count_values(enriched, "customer_id").alias("total_customers"),
+            "average_order_value",
+            top.alias("top_category"),
+        )
     raise ValueError(f"unknown profile {profile!r}")
 
 

@@ -7,9 +7,10 @@ that the checkpoint keeps one key per transaction seen (use the RocksDB
 state store provider for large volumes).
 
 Hourly revenue is a streaming aggregate in update mode: each micro-batch
-writes the new totals of the (store, hour) groups it touched. The keyed table
-is the newest written total per group (:func:`hourly_revenue_table`), so a
-late transaction updates its own hour, and replays overwrite their own batch.
+brings the new totals of the (store, hour) groups it touched, and they replace
+the old ones in a table keyed by store and hour. So the table holds one row a
+group, a late transaction updates its own hour, and a replayed batch writes
+the same totals again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from emporia.streaming.runner import BATCH, read_batches, read_landed, run_until_caught_up, write_batch
+from emporia.sources.keyed import read_slices, table_state, upsert
+from emporia.streaming.runner import read_batches, read_landed, run_until_caught_up, write_batch
 
 TXN_SCHEMA = StructType(
     [
@@ -31,6 +33,8 @@ TXN_SCHEMA = StructType(
         StructField("received_at", TimestampNTZType()),
     ]
 )
+HOURLY_KEY = ["store_id", "hour_start"]
+HOURLY_COLUMNS = [*HOURLY_KEY, "txn_count", "revenue"]
 
 
 def stream_dedup(
@@ -51,7 +55,7 @@ def stream_hourly_revenue(
     hourly = unique.groupBy("store_id", F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0)).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum(F.col("price") * F.col("quantity")).alias("revenue")
     )
-    run_until_caught_up(hourly, checkpoint, lambda df, bid: write_batch(df, table, bid), output_mode="update")
+    run_until_caught_up(hourly, checkpoint, lambda df, _: upsert(df.sparkSession, df, table, HOURLY_KEY, HOURLY_COLUMNS), output_mode="update")
 
 
 def deduplicated_transactions(spark: SparkSession, table: str) -> DataFrame:
@@ -59,19 +63,8 @@ def deduplicated_transactions(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_revenue_table(spark: SparkSession, table: str) -> DataFrame:
-    """The keyed view: the newest total written for each (store, hour)."""
-    updates = spark.read.parquet(table)
-    newest = updates.groupBy("store_id", "hour_start").agg(
-        F.max_by(F.struct("txn_count", "revenue"), F.col(BATCH).cast("bigint")).alias("t")
-    )
-    return newest.select("store_id", "hour_start", F.col("t.txn_count").alias("txn_count"), F.col("t.revenue").alias("revenue"))
-
-
-def compact_hourly_revenue(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
-    """Write the keyed view as one snapshot (replacing ``snapshot``) and return it read back.
-
-    Readers of the snapshot scan one row per (store, hour) instead of every
-    update written since the stream started.
-    """
-    hourly_revenue_table(spark, table).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    """Transactions and revenue of each (store, hour), as of the last finished micro-batch."""
+    state = table_state(spark, table)
+    if state is None:
+        return spark.createDataFrame([], "store_id long, hour_start timestamp_ntz, txn_count long, revenue double")
+    return read_slices(spark, table, state)

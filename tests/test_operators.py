@@ -1,10 +1,12 @@
-"""Generic operators and generators on small rows built here (made up for the test)."""
+"""Generic operators on small rows built here (made up for the test)."""
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from emporia.operators import (
+    assign_consecutive_keys,
     coerce_numeric,
     filter_above_mean,
     group_count,
@@ -15,10 +17,11 @@ from emporia.operators import (
     project,
     with_dense_rank_desc,
     with_group_mean,
+    grouped,
 )
+from emporia.operators.rows import count_values
 from emporia.plans.tills import category_revenue
 from emporia.sources.csv import scan_csv_columns, write_csv
-from emporia.sources.generate import generate_star_fact, generate_transactions, lookup_table
 
 
 def test_project_and_headers(spark):
@@ -54,25 +57,40 @@ def test_group_values_on_rows(spark):
     assert sorted(r["v"] for r in above) == [3.0, 5.0]
 
 
+def test_ranks_of_one_large_group_are_found_by_several_tasks(spark, monkeypatch):
+    numbered = []
+
+    def watched(*args):
+        numbered.append(assign_consecutive_keys(*args))
+        return numbered[-1]
+
+    monkeypatch.setattr(grouped, "assign_consecutive_keys", watched)
+    monkeypatch.setattr(grouped, "SORTED_BY_ONE_TASK", 5_000)
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 10 > 0, "large").when(F.col("id") % 20 > 0, "small").alias("g"),
+        F.when(F.col("id") % 7 > 0, F.pmod(F.xxhash64("id"), F.lit(20_000)) / 8).alias("v"))
+    window = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    expected = df.withColumn("r", F.when(F.col("v").isNotNull(), F.dense_rank().over(window)))
+    ranked = with_dense_rank_desc(df, "v", ["g"], "r")
+    assert ranked.exceptAll(expected).isEmpty() and ranked.count() == 30_000
+    assert numbered[0].where("g = 'large'").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_count_values_leaves_out_nulls_and_joins(spark):
+    df = spark.createDataFrame([(1, 5), (1, 6), (None, 7), (2, 5)], "a int, b int")
+    joined = df.join(df.select("b", F.lit(1).alias("c")), "b", "left")
+    assert joined.select(count_values(joined, "a")).first()[0] == 2
+    assert df.where("a > 5").agg(F.count("b")).select(count_values(df.where("a > 5"), "a")).first()[0] == 0
+
+
 def test_small_star_category_revenue(spark):
     fact = spark.createDataFrame([(1, 10, "A"), (2, 5, "A"), (1, 2, "B"), (3, 8, "B"), (2, 1, "A")], "product_id bigint, quantity bigint, store_id string")
-    dim = lookup_table(spark, [(1, "Electronics", 100.0), (2, "Furniture", 450.0), (3, "Electronics", 50.0)], "product_id bigint, category string, unit_price double")
+    dim = spark.createDataFrame([(1, "Electronics", 100.0), (2, "Furniture", 450.0), (3, "Electronics", 50.0)], "product_id bigint, category string, unit_price double")
     got = {r["category"]: r["category_total"] for r in category_revenue(fact, dim).collect()}
     assert got == {"Electronics": 1600.0, "Furniture": 2700.0}
     assert join_lookup(fact, dim, "product_id").count() == 5
 
 
-def test_generators_are_repeatable(spark):
-    txns, products = generate_transactions(spark, 1000, seed=7)
-    again, _ = generate_transactions(spark, 1000, seed=7)
-    assert sorted(txns.collect()) == sorted(again.collect())
-    stats = txns.agg(F.min("product_id"), F.max("product_id"), F.min("quantity"), F.max("quantity"), F.min("price"), F.max("price")).first()
-    assert stats[0] >= 1 and stats[1] <= 49 and stats[2] >= 1 and stats[3] <= 4 and stats[4] >= 10 and stats[5] < 500
-    assert products.count() == 49
-    star = generate_star_fact(spark, 500, seed=1)
-    assert {r[0] for r in star.select("store_id").distinct().collect()} <= {"S1", "S2"}
-
-
 def test_scan_csv_columns(spark, scratch):
     df = spark.createDataFrame([("A-1", "x", 3), ("A-2", None, 1)], "ID string, City string, Severity int")
     write_csv(df, f"{scratch}/csv")

@@ -7,14 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from emporia.plans import sales
 from emporia.streaming.runner import read_batches
 from emporia.streaming.sales import ingest_sales
 from emporia.streaming.tills import (
     TXN_SCHEMA,
-    compact_hourly_revenue,
     deduplicated_transactions,
     hourly_revenue_table,
     stream_dedup,
@@ -80,11 +77,9 @@ def test_till_streams(spark, scratch):
         (2, T0 + dt.timedelta(hours=1)): (1, 6.0),
         (2, T0 - dt.timedelta(days=2)): (1, 1.0),
     }
-    assert hourly_revenue_table(spark, f"{scratch}/hourly").where(F.col("txn_count") < 1).count() == 0
-    snap = compact_hourly_revenue(spark, f"{scratch}/hourly", f"{scratch}/hourly_snapshot")
-    assert sorted(map(tuple, snap.collect())) == sorted(
-        map(tuple, hourly_revenue_table(spark, f"{scratch}/hourly").collect())
-    )
+    files = hourly_revenue_table(spark, f"{scratch}/hourly").inputFiles()
+    assert spark.read.parquet(*files).count() == len(hourly)  # no older totals are left to read
+    assert hourly_revenue_table(spark, f"{scratch}/none").isEmpty()
 
 
 def test_sales_ingest_does_not_depend_on_batch_size(spark, scratch):

@@ -5,6 +5,8 @@ notices hold them. Matches of one quotation lie on one diagonal (position in
 the text minus position in the notice); an inserted or missing word moves the
 rest to a neighbouring one. So votes are counted per diagonal, neighbouring
 diagonals are merged, and a span counts if it covers enough of the notice.
+Notices of related licences share most of their words, so of spans that
+overlap only the one that explains most of the text counts.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from emporia.llm.notices import notices
+
 #: Between words stands everything in ASCII that is neither a letter nor a digit.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence wherever their words stand together.
@@ -23,24 +27,13 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Usual notices and opening sentences of licences.
-NOTICES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-]
 GRAM_WORDS = 3
 #: Diagonals this close belong to one quotation.
 NEIGHBOURS = 3
 #: Share of a notice's k-grams that a span must hold.
 LEAST_COVER = 0.7
+#: Words within which spans that overlap begin; more than any notice has.
+REACH = 200
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,14 +74,23 @@ def phrase_places(plain: str, n_words: str, phrase: str) -> Column:
 
 def notice_grams(docs: DataFrame) -> DataFrame:
     """Hash, words and position of every k-gram of the notices; as small as the list of notices."""
-    notices = F.array(*[F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"), F.lit(text).alias("text")) for i, (label, text) in enumerate(NOTICES)])
-    listed = docs.sparkSession.range(1).select(F.inline(notices)).select("notice", "label", words_of(plain_words(F.col("text"))).alias("notice_words"))
+    texts = F.array(*[F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"), F.lit(text).alias("text")) for i, (label, text) in enumerate(notices())])
+    listed = docs.sparkSession.range(1).select(F.inline(texts)).select("notice", "label", words_of(plain_words(F.col("text"))).alias("notice_words"))
     grams = listed.select("*", F.posexplode(gram_hashes("notice_words")).alias("notice_at", "gram"))
     n = F.size("notice_words") - (GRAM_WORDS - 1)
     return grams.where(F.col("notice_at") < n).select(
         "notice", "label", "notice_at", "gram", n.alias("notice_grams"), F.slice("notice_words", F.col("notice_at") + 1, GRAM_WORDS).alias("notice_gram"))
 
 
+def best_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``spans`` that no overlapping span of the same text beats in matched k-grams, or else in the share of its notice."""
+    near = Window.partitionBy(*keys).orderBy("first").rangeBetween(-REACH, REACH)
+    rivals = spans.withColumn("rivals", F.collect_list(F.struct("first", "last", "covered", "cover")).over(near))
+    beaten = F.exists("rivals", lambda r: (r["first"] <= F.col("last")) & (r["last"] >= F.col("first")) & (
+        F.struct(r["covered"], r["cover"]) > F.struct("covered", "cover")))
+    return rivals.where(~beaten).drop("rivals")
+
+
 def find_notices(docs: DataFrame, keys: list[str], words: str = "words") -> DataFrame:
     """Spans of notices in the ``words`` of ``docs``: keys, label, first and last word, and the share of the notice.
 
@@ -107,9 +109,9 @@ def find_notices(docs: DataFrame, keys: list[str], words: str = "words") -> Data
     merged = votes.withColumn("opens", opens).withColumn("span", F.sum("opens").over(ordered))
     spans = merged.groupBy(*of_notice, "span").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("covered"), F.min("first").alias("first"), F.max("last").alias("last"))
-    cover = F.col("covered") / F.col("notice_grams")
-    return spans.where(cover >= LEAST_COVER).select(
-        *keys, "label", F.col("first").cast("long").alias("first_word"), (F.col("last") + GRAM_WORDS - 1).cast("long").alias("last_word"), cover.alias("cover"))
+    quoted = spans.withColumn("cover", F.col("covered") / F.col("notice_grams")).where(F.col("cover") >= LEAST_COVER)
+    return best_spans(quoted, keys).select(
+        *keys, "label", F.col("first").cast("long").alias("first_word"), (F.col("last") + GRAM_WORDS - 1).cast("long").alias("last_word"), "cover")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

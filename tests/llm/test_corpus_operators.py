@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from emporia.llm import bpe, components, licenses, mixture, outliers, pages, quality, queries, repeats, simhash, topk, toxicity
+from emporia.llm import bpe, components, licenses, mixture, notices, outliers, pages, quality, queries, repeats, simhash, topk, toxicity
 from emporia.llm.sample_pages import MARK, labelled_pages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, kept string"
@@ -105,6 +105,33 @@ def test_licences_are_found_as_phrases_and_as_changed_notices(spark):
     assert (found[3]["base_labels"], found[3]["labels"]) == ("", "mit")
 
 
+def test_close_variants_of_licences_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+           "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    library = gnu.replace("program", "library").replace("version 3", "version 2.1")
+    texts = {
+        gnu.format(""): "gpl", gnu.format("Lesser "): "lgpl", library.format("Lesser "): "lgpl", gnu.format("Affero "): "agpl",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution 3.0 United States License.": "cc-by",
+        "This image is licensed under CC BY-SA 3.0": "cc-by,cc-by-sa",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies.": "isc",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.": "mit",
+        "The software is free of charge, and any person may obtain a copy of the work from the public library.": "",
+    }
+    texts[" and ".join([*texts][1:5:2])] = "agpl,lgpl"
+    found = licenses.scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == dict(enumerate(texts.values()))
+
+
+def test_every_notice_is_found_as_its_own_licence(spark):
+    shown = notices.notices()
+    frame = spark.createDataFrame([(i, f"before it {text} after it") for i, (_, text) in enumerate(shown)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licenses.scan_licenses(frame).collect()}
+    assert [(t, found[i]["labels"]) for i, (label, t) in enumerate(shown) if {label} != set(found[i]["labels"].split(",")) - ({"cc-by"} - {label})] == []
+
+
 def test_outlier_statistics_and_verdicts(spark):
     chance = random.Random(5)
     texts = [" ".join("".join(chance.choices("abcdefgh", k=chance.randint(2, 8))) for _ in range(chance.randint(40, 90))) for _ in range(200)]

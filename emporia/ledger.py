@@ -32,6 +32,12 @@ def inputs_digest(spark: SparkSession, base: str, tables: Iterable[str]) -> str:
     return " ".join(parts)
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet, replacing what ``path`` holds, and count the rows written."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
+
+
 class Ledger:
     """The finished outputs of the job that keeps its files under ``root``."""
 
@@ -44,19 +50,20 @@ class Ledger:
         last = None if entries is None else entries.where(F.col("output") == output).orderBy(F.desc("finished_at")).first()
         return last.asDict() if last and last["made_from"] == made_from else None
 
-    def finish(self, output: str, made_from: str, build: Callable[[], DataFrame], path: str | None = None) -> dict:
+    def finish(self, output: str, made_from: str, build: Callable[[], DataFrame], path: str | None = None,
+               write: Callable[[DataFrame, str], int] = write_counted) -> dict:
         """The entry of ``output``; builds, writes and enters it unless that has been done from the same inputs.
 
         Without a ``path`` every attempt has a new folder, so readers of an
-        older one are not disturbed. An error names the output that failed.
+        older one are not disturbed. ``write`` replaces what the path holds and
+        returns the number of rows. An error names the output that failed.
         """
         done = self.entry(output, made_from)
         if done:
             return done
         path = path or f"{self.root}/{output}/run={uuid.uuid4().hex}"
         try:
-            build().write.mode("overwrite").parquet(path)
-            rows = self.spark.read.parquet(path).count()
+            rows = write(build(), path)
         except Exception as error:
             raise RuntimeError(f"output {output} failed") from error
         entry = {"output": output, "made_from": made_from, "path": path, "row_count": rows, "finished_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)}

@@ -19,7 +19,6 @@ from emporia.plans import inventory, sales
 from emporia.session import new_run_dir
 from emporia.sources.tables import read_table
 
-SALES_TABLES = ("retail_lines", "shoppers", "product_listings")
 ORDER_TABLES = ("order_requests", "product_listings")
 # Close of the half-year whose outputs are archived if no date is given.
 CLOSING_DATE = dt.date(2024, 6, 30)
@@ -32,7 +31,7 @@ def run_nightly(spark: SparkSession, base: str, root: str, run_date: dt.date) ->
     ``<root>/archive``) per output. An error stops the run and names its output.
     """
     ledger = Ledger(spark, root)
-    of_sales, of_orders = inputs_digest(spark, base, SALES_TABLES), inputs_digest(spark, base, ORDER_TABLES)
+    of_sales, of_orders = inputs_digest(spark, base, sales.SOURCES), inputs_digest(spark, base, ORDER_TABLES)
     made_from = {}
 
     def output(name: str, inputs: str, build) -> DataFrame:

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,6 +58,7 @@ from emporia.functions.parsing import (
     iso_date_midnight,
 )
 from emporia.functions.text import clean_person_name, strip_whitespace
+from emporia.ledger import Ledger, inputs_digest
 from emporia.operators.impute import mean_of, median_of
 from emporia.operators.rows import count_values, dedup_rows, one_row_per_key
 from emporia.session import materialized, new_run_dir
@@ -66,6 +68,9 @@ from emporia.sources.tables import ROW_ORDER, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+# Landed tables that both sales jobs read.
+SOURCES = ("retail_lines", "shoppers", "product_listings")
+
 STRICT = "strict"
 REPAIR = "repair"
 
@@ -604,8 +609,12 @@ def run_sales_etl_strict(spark: SparkSession, base: str, dst: str, now: dt.datet
 
 
 def run_sales_etl_repair(spark: SparkSession, base: str, dst: str) -> dict[str, str] | None:
-    """The repair job over the landed tables of ``base``; see :func:`repair_sales_job`."""
-    return repair_sales_job(*read_sources(spark, base), dst)
+    """The repair job over the landed tables of ``base``; see :func:`repair_sales_job`.
+
+    Started again with the same ``dst`` after a stop, it goes on with the
+    outputs that are missing. Outputs are renewed once the landed files change.
+    """
+    return repair_sales_job(*read_sources(spark, base), dst, inputs_digest(spark, base, SOURCES))
 
 
 def run_sales_etl_strict_csv(
@@ -671,29 +680,36 @@ def strict_sales_job(
     return paths
 
 
-def repair_sales_job(sales: DataFrame, customers: DataFrame, products: DataFrame, dst: str) -> dict[str, str] | None:
+def _write_csv_counted(df: DataFrame, path: str) -> int:
+    write_csv(df, path)
+    return csv_reader(df.sparkSession, multi_line=True).schema(df.schema).csv(path).count()
+
+
+def repair_sales_job(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, dst: str, made_from: str | None = None
+) -> dict[str, str] | None:
     """Whole repair job: stop on empty sales, else repair, enrich, report and write headed CSV.
 
     Writes ``final_sales_data``, ``customer_segments``, ``monthly_sales_trends``
     and ``inventory_analysis`` under ``dst`` and logs the KPIs. The enriched
-    lines are checkpointed once into the shared checkpoint folder, which cuts
-    their lineage before the four outputs read them. Returns the paths, or
-    ``None`` when the sales input has no rows (nothing is written).
+    lines are written once, to ``<dst>/_job``, and the four outputs read them
+    there. ``made_from`` names the inputs: outputs that an earlier run finished
+    from the same ones are kept; without it all are built. Returns the paths,
+    or ``None`` when the sales input has no rows (nothing is written).
     """
     if sales.isEmpty():
         log.info("sales input is empty; nothing written")
         return None
-    enriched = enrich(sales, customers, products, REPAIR).checkpoint(eager=True)
+    root, made_from = dst.rstrip("/"), made_from or uuid.uuid4().hex
+    ledger = Ledger(sales.sparkSession, f"{root}/_job")
+    enriched = ledger.output("enriched_sales", made_from, lambda: enrich(sales, customers, products, REPAIR))
     outputs = {
-        "final_sales_data": enriched,
-        "customer_segments": segment_customers(enriched, REPAIR),
-        "monthly_sales_trends": monthly_growth(enriched),
-        "inventory_analysis": product_movement(enriched, REPAIR),
+        "final_sales_data": lambda: enriched,
+        "customer_segments": lambda: segment_customers(enriched, REPAIR),
+        "monthly_sales_trends": lambda: monthly_growth(enriched),
+        "inventory_analysis": lambda: product_movement(enriched, REPAIR),
     }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{dst.rstrip('/')}/{name}"
-        write_csv(df, paths[name])
+    paths = {name: ledger.finish(name, made_from, build, f"{root}/{name}", _write_csv_counted)["path"] for name, build in outputs.items()}
     kpis = sales_kpis(enriched, REPAIR).first()
     log.info("repair sales KPIs: %s", kpis.asDict() if kpis else None)
     return paths

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporia.plans import incidents, incidents_sql, inventory, sales, sales_sql
@@ -78,3 +79,21 @@ def test_strict_job_fails_on_a_missing_source(spark, scratch):
 
     with pytest.raises(AnalysisException):
         sales.run_sales_etl_strict(spark, f"{scratch}/no-such-folder", f"{scratch}/out")
+
+
+def test_repair_job_goes_on_after_a_stop(spark, small_dir, scratch, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(sales, "monthly_growth", fail)
+        with pytest.raises(RuntimeError, match="monthly_sales_trends"):
+            sales.run_sales_etl_repair(spark, small_dir, scratch)
+    with monkeypatch.context() as finished:  # neither the lines nor the segments are computed again
+        finished.setattr(sales, "enrich", fail)
+        finished.setattr(sales, "segment_customers", fail)
+        resumed = sales.run_sales_etl_repair(spark, small_dir, scratch)
+    whole = sales.run_sales_etl_repair(spark, small_dir, f"{scratch}-whole")
+    assert [*resumed] == [*whole] and len(whole) == 4
+    for name, path in whole.items():
+        assert sorted(spark.read.text(path).collect()) == sorted(spark.read.text(resumed[name]).collect())

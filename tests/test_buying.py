@@ -68,6 +68,18 @@ def test_scores_sum_over_all_related_products(spark):
     assert {(r["customer_id"], r["rank"]): (r["product_id"], r["score"]) for r in buying.recommend_products(frame).collect()} == want
 
 
+def test_suggestions_do_not_depend_on_the_blocks(spark, monkeypatch):
+    chance = random.Random(5)
+    rows = [(order, order % 30, product, None) for order in range(100) for product in chance.sample(range(60), 4)]
+    frame = spark.createDataFrame(rows, LINES)
+    found = []
+    for size in (1_000_000, 400):
+        monkeypatch.setattr(buying, "BLOCK_ROWS", size)
+        suggested = buying.recommend_products(frame, 3).collect()
+        found.append(sorted((r["customer_id"], r["rank"], r["product_id"], round(r["score"], 9), r["related_purchases"]) for r in suggested))
+    assert found[0] == found[1] and len(found[0]) == 90
+
+
 def test_stock_at_the_moment_of_each_request(spark):
     def at(day: int, hour: int = 0) -> dt.datetime:
         return dt.datetime(2024, 1, day, hour)

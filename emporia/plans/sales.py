@@ -589,9 +589,15 @@ def read_csv_sources_repair(
 
 
 def enrich(sales: DataFrame, customers: DataFrame, products: DataFrame, profile: str = STRICT) -> DataFrame:
-    """Clean the three sources, add line amounts and join them; strict amounts are exact decimals."""
+    """Clean the three sources, add line amounts and join them; strict amounts are exact decimals.
+
+    Customers and products that were grouped by their id are written first. Joined straight from the
+    grouping they would keep its partitions, and then Spark cannot split those of customers or
+    products with very many lines.
+    """
     features = sales_features(clean_sales(sales, profile), profile, exact=True)
-    return enrich_sales(features, clean_customers(customers, profile), clean_products(products, profile), profile)
+    cust, prod = materialized(clean_customers(customers, profile), "customers"), clean_products(products, profile)
+    return enrich_sales(features, cust, materialized(prod, "products") if profile == STRICT else prod, profile)
 
 
 def enriched_strict(spark: SparkSession, base: str, exact: bool = True) -> DataFrame:

@@ -151,3 +151,27 @@ def test_empty_sales_stop_the_repair_job(spark, tmp_path_factory, scratch):
     assert sales.run_sales_etl_repair(spark, base, f"{scratch}/out") is None
     paths = sales.run_sales_etl_strict(spark, base, f"{scratch}/strict")
     assert spark.read.parquet(paths["final_sales_data"]).count() == 0
+
+
+@pytest.mark.parametrize("profile", [sales.STRICT, sales.REPAIR])
+def test_lines_of_one_large_customer_are_joined_by_many_tasks(spark, frames, profile):
+    _, customers, products = frames
+    lines = spark.range(40_000).selectExpr(
+        "id AS order_id", "IF(id % 20 = 0, id, 1) AS customer_id", "10 + id % 2 AS product_id", "'2' AS quantity",
+        "'5.0' AS price", "'0' AS discount", "'2024-01-07' AS order_date")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        enriched = sales.enrich(lines.repartition(8), customers, products, profile)
+        assert len(enriched.collect()) == 40_000
+        assert "skew=true" in enriched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -90,6 +90,9 @@ def apply_text_schema(df: DataFrame, schema: StructType) -> DataFrame:
 # while a quoted empty cell ("") reads as empty text.
 _NO_NULL_MARKER = "\u0000"
 
+# Most rows in a written file: a file whose cells may hold line breaks is read by one task.
+ROWS_PER_FILE = 500_000
+
 
 def csv_reader(spark: SparkSession, multi_line: bool = False) -> DataFrameReader:
     """Reader for headed CSV that keeps empty text apart from NULL.
@@ -218,9 +221,11 @@ def write_csv(df: DataFrame, path: str, empty_text_as_null: bool = False) -> Non
 
     NULL is written as an empty cell. Empty text is written as ``""`` so it
     reads back as empty text, or as an empty cell too with ``empty_text_as_null``.
-    White space at the edges of text is kept.
+    White space at the edges of text is kept. No file holds more than
+    ``ROWS_PER_FILE`` rows, so that many tasks can read a large table back.
     """
     writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "")
+    writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if empty_text_as_null:
         writer = writer.option("emptyValue", "")

@@ -54,6 +54,14 @@ def test_csv_keeps_edge_spaces_empty_text_and_line_breaks(spark, scratch):
     assert sorted((r["id"], r["t"]) for r in back.collect()) == rows
 
 
+def test_large_csv_tables_are_written_as_many_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("emporia.sources.csv.ROWS_PER_FILE", 10)
+    write_csv(spark.range(25).coalesce(1), f"{scratch}/csv")
+    back = csv_reader(spark, multi_line=True).schema("id long").csv(f"{scratch}/csv")
+    assert len(back.inputFiles()) == 3
+    assert sorted(r["id"] for r in back.collect()) == list(range(25))
+
+
 def test_text_with_a_trailing_line_break_is_no_number_or_date(spark):
     row = spark.createDataFrame([("12\n", "2022-01-02\n", "2022-01-02 10:00:00\n")], "n string, d string, t string").select(
         parsing.int_from_text("n"), parsing.double_from_text("n"), parsing.iso_date("d"), parsing.iso_timestamp("t")).first()

@@ -13,10 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from emporia.llm.batches import append_columns
-from emporia.llm.labelled import fit_logistic, sample_labelled
+from emporia.llm.labelled import logistic_sums, newton, with_labels
+from emporia.llm.storage import written
+from emporia.operators.quantiles import exact_quantiles
 
 LETTERS = bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256))
 #: Kinds of characters whose share of a text is a feature.
@@ -24,6 +27,8 @@ KINDS = (bytes(range(65, 91)), b"0123456789", b"#*$%&@^~", b"|", b"!?", b".,;:",
 FEATURES = len(KINDS) + 9
 #: Good documents that each poor one is compared with.
 RIVALS = 20
+#: Labelled documents, on average, among which a task looks for rivals.
+GROUP = 20_000
 
 
 def features(text: str | None) -> list[float]:
@@ -67,24 +72,52 @@ def _expand(x: np.ndarray, center: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.hstack([z, z * z / 6])
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 20_000) -> QualityModel:
-    """Train on the pairs of at most ``rows`` labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
+    """Train on all labelled documents: each poor one is paired with ``RIVALS`` good ones of its group.
 
-    Without labelled documents of both kinds there are no pairs, and all
-    documents get the same score.
+    Tasks add up the loss of their groups' pairs, and the driver gets only the
+    totals. Without labelled documents of both kinds there are no pairs, and
+    all documents get the same score.
     """
-    shown = with_features(sample_labelled(docs, labels, label, rows), ("text",)).select("label", "features").collect()
-    x = np.array([r["features"] for r in shown], float).reshape(-1, FEATURES)
-    good = np.array([r["label"] for r in shown], int) == 1
-    center, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(FEATURES), np.ones(FEATURES))
-    z = _expand(x, center, scale)
+    shown = written(with_labels(with_features(docs.select("doc_id", "text"), ("text",)), labels, label), "quality_features")
+    columns = [F.col("features")[i] for i in range(FEATURES)]
+    n, good, *stats = shown.agg(F.count(F.lit(1)), F.sum("label"), *map(F.avg, columns), *map(F.stddev_pop, columns)).first()
+    if not n or good in (0, n):
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(2 * FEATURES), 0.0)
+    center, scale = np.array(stats[:FEATURES]), np.array(stats[FEATURES:]) + 1e-3
+    groups = shown.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(-(-n // GROUP))).alias("part"))
+
+    def pair_sums(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = groups.applyInPandas(lambda group: _pair_sums(group, center, scale, weights), "place int, value double")
+        total = np.zeros(len(weights) * (len(weights) + 1))
+        for place, value in sums.groupBy("place").agg(F.sum("value")).collect():
+            total[place] = value
+        return total[:len(weights)], total[len(weights):].reshape(len(weights), -1)
+
+    weights = newton(pair_sums, np.full(2 * FEATURES, RIVALS / 10))
+    model = QualityModel(center, scale, weights, 0.0)
+    above = written(append_columns(shown.select("features"), ["features"], {"above": T.DoubleType()}, lambda: lambda x: [_above(x, model).tolist()], ("features",)), "quality_order")
+    model.cut = exact_quantiles(above, ["above"], [1 - good / n])["above"][0]
+    return model
+
+
+def _pair_sums(group: pd.DataFrame, center: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> pd.DataFrame:
+    """Gradient and curvature of the loss over the pairs of a group, one number a row; the pairs are the same on every call."""
+    group = group.assign(features=group["features"].map(tuple)).sort_values(["doc_id", "features"])
+    z = _expand(np.array(group["features"].tolist(), float), center, scale)
+    good = group["label"].to_numpy() == 1
     if good.all() or not good.any():
-        return QualityModel(center, scale, np.zeros(z.shape[1]), 0.0)
-    random = np.random.default_rng(0)
+        return pd.DataFrame({"place": [], "value": []})
     poor = np.repeat(np.flatnonzero(~good), RIVALS)
-    differences = z[random.choice(np.flatnonzero(good), len(poor))] - z[poor]
-    weights = fit_logistic(differences, np.ones(len(poor)), ridge=RIVALS / 10, intercept=False)
-    return QualityModel(center, scale, weights, float(np.quantile(z @ weights, 1 - good.mean())))
+    differences = z[np.random.default_rng(0).choice(np.flatnonzero(good), len(poor))] - z[poor]
+    gradient, curvature = logistic_sums(differences, np.ones(len(poor)), weights)
+    values = np.concatenate([gradient, curvature.ravel()])
+    return pd.DataFrame({"place": np.arange(len(values)), "value": values})
+
+
+def _above(rows: list, model: QualityModel) -> np.ndarray:
+    """How far the documents with these features lie above the model's cut."""
+    return _expand(np.array(rows, float).reshape(-1, FEATURES), model.center, model.scale) @ model.weights - model.cut
 
 
 def with_features(docs: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -96,8 +129,7 @@ def score(docs: DataFrame, model: QualityModel, drop: tuple[str, ...] = ()) -> D
 
     def make():
         def scores(texts: list) -> list:
-            x = np.array([features(t) for t in texts], float).reshape(-1, FEATURES)
-            above = _expand(x, model.center, model.scale) @ model.weights - model.cut
+            above = _above([features(t) for t in texts], model)
             return [(1 / (1 + np.exp(-np.clip(above, -30, 30)))).tolist()]
 
         return scores

@@ -272,3 +272,14 @@ def test_empty_tables_and_clashing_columns(spark, docs, empty):
         assert toxicity.score(frame, model).count() == quality.score(frame, poor).count() == n
         assert repeats.remove_repeats(frame).count() == outliers.apply_rules(frame).count() == licenses.scan_licenses(frame).count() == n
         assert simhash.document_groups(frame).count() == n and mixture.mix(frame, ["lang", "source"], {}).count() == n
+
+
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUP", 50)
+    texts = spark.range(400).selectExpr("id AS doc_id", "IF(id % 4 = 0, repeat('## buy | now ', 9), concat('The river rose in year ', id, ' and fell again.')) AS text")
+    labels = texts.selectExpr("doc_id", "int(doc_id % 4 > 0) AS quality")
+    model = quality.fit(texts, labels)
+    rows = [quality.features(r["text"]) for r in texts.collect()]
+    assert np.allclose(model.center, np.mean(rows, axis=0)) and np.allclose(model.scale, np.std(rows, axis=0) + 1e-3)
+    found = quality.score(texts, model).join(labels, "doc_id").selectExpr("int(score >= 0.5) = quality AS right").collect()
+    assert all(r["right"] for r in found)

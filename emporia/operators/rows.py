@@ -7,6 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows whose copies a task looks for, and the most shares that Spark writes without holding them in memory
+# (its default for spark.shuffle.sort.bypassMergeThreshold).
+ROWS_PER_TASK, MOST_SHARES = 250_000, 200
+
 
 def filter_above(df: DataFrame, column: str, bound) -> DataFrame:
     """Rows with ``column > bound`` (strict; NULL fails)."""
@@ -38,14 +42,24 @@ def filter_above_mean(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column) > mean)
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """``df`` dealt out in shares of about ``ROWS_PER_TASK`` rows; a small ``df`` stays as it is.
+
+    Copies of a row that lie in different input partitions go to different
+    shares, so a row with very many copies does not fill one of them.
+    """
+    shares = min(-(-df.count() // ROWS_PER_TASK), MOST_SHARES)
+    return df if shares < 2 else df.repartition(shares, *[F.col(f"`{c}`") for c in df.columns], F.spark_partition_id())
+
+
 def dedup_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows over ``columns`` (all by default); NULLs compare equal.
 
-    Runs as a partial (map-side) aggregate followed by one shuffle.
+    Runs as a partial (map-side) aggregate followed by one shuffle. The partial
+    aggregate holds the distinct rows of its task, and a task can read a whole
+    large file, so the rows of large tables are dealt out first.
     """
-    if columns is None:
-        return df.dropDuplicates()
-    return df.select(*columns).dropDuplicates()
+    return spread_rows(df if columns is None else df.select(*columns)).dropDuplicates()
 
 
 def count_values(df: DataFrame, column: str) -> Column:

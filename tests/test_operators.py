@@ -18,6 +18,7 @@ from emporia.operators import (
     with_dense_rank_desc,
     with_group_mean,
     grouped,
+    rows,
 )
 from emporia.operators.rows import count_values
 from emporia.plans.tills import category_revenue
@@ -146,3 +147,12 @@ def test_describe_quartile_methods(spark):
     near = describe_full(df, ["x"], interpolation="nearest").first()
     assert (lin["count"], lin["null_count"], lin["p25"], lin["p50"], lin["p75"]) == (4, 1, 1.75, 2.5, 3.25)
     assert {near["p25"], near["p50"], near["p75"]} <= {1.0, 2.0, 3.0, 4.0}
+
+
+def test_copies_in_a_large_table_are_sought_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 100)
+    one_file = spark.range(0, 1000, 1, 1).select((F.col("id") % 600).alias("a"), F.when(F.col("id") % 2 == 0, "x").alias("b.c"))
+    shares = [r["count"] for r in rows.spread_rows(one_file).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1000 and max(shares) < 250
+    distinct = rows.dedup_rows(one_file).collect()
+    assert sorted((r["a"], r["b.c"] or "") for r in distinct) == [(i, "" if i % 2 else "x") for i in range(600)]

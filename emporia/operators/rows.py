@@ -45,19 +45,19 @@ def filter_above_mean(df: DataFrame, column: str) -> DataFrame:
 def spread_rows(df: DataFrame) -> DataFrame:
     """``df`` dealt out in shares of about ``ROWS_PER_TASK`` rows; a small ``df`` stays as it is.
 
-    Copies of a row that lie in different input partitions go to different
-    shares, so a row with very many copies does not fill one of them.
+    All copies of a row go to the same share.
     """
     shares = min(-(-df.count() // ROWS_PER_TASK), MOST_SHARES)
-    return df if shares < 2 else df.repartition(shares, *[F.col(f"`{c}`") for c in df.columns], F.spark_partition_id())
+    return df if shares < 2 else df.repartition(shares, *[F.col(f"`{c}`") for c in df.columns])
 
 
 def dedup_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows over ``columns`` (all by default); NULLs compare equal.
 
-    Runs as a partial (map-side) aggregate followed by one shuffle. The partial
-    aggregate holds the distinct rows of its task, and a task can read a whole
-    large file, so the rows of large tables are dealt out first.
+    The rows of large tables are dealt out first, so that a task holds the
+    distinct rows of its share only, whatever the size of the files and the
+    session's number of shuffle partitions. Copies pass through one task, which
+    holds the row once, and no second shuffle is needed.
     """
     return spread_rows(df if columns is None else df.select(*columns)).dropDuplicates()
 

@@ -156,3 +156,10 @@ def test_copies_in_a_large_table_are_sought_in_small_shares(spark, monkeypatch):
     assert sum(shares) == 1000 and max(shares) < 250
     distinct = rows.dedup_rows(one_file).collect()
     assert sorted((r["a"], r["b.c"] or "") for r in distinct) == [(i, "" if i % 2 else "x") for i in range(600)]
+
+
+def test_distinct_rows_of_a_large_table_stay_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 100)
+    lines = spark.range(0, 1200, 1, 1).select((F.col("id") % 600).alias("a"))
+    held = [r["count"] for r in rows.dedup_rows(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 600 and max(held) < 150
